@@ -46,10 +46,13 @@ def match_paths(files: DataFrame, eligible: DataFrame, ignore_case: bool = False
         for c in carry:
             schema += f", {c} {dict(files.dtypes)[c]}"
         return files.sparkSession.createDataFrame([], schema)
-    norm = normalise_separators(F.col("path"), ignore_case)
-    stops = F.filter(F.sequence(F.lit(1), F.greatest(F.length(norm), F.lit(1))),
-                     lambda i: F.substr(norm, i, F.lit(1)) == "_")
-    cand = files.select("path", *carry, norm.alias("_norm"), F.explode(stops).alias("_stop"))
+    # Positions of the underscores of the normalised path: running sums of
+    # the lengths of the parts between them (a path has only a few parts).
+    parts = F.split(F.col("_norm"), "_")
+    stops = F.transform(F.sequence(F.lit(1), F.greatest(F.size(parts) - 1, F.lit(1))),
+                        lambda k: F.aggregate(F.slice(parts, 1, k), F.lit(0), lambda acc, x: acc + F.length(x) + 1))
+    base = files.select("path", *carry, normalise_separators(F.col("path"), ignore_case).alias("_norm"))
+    cand = base.select("path", *carry, "_norm", F.explode(F.when(F.size(parts) > 1, stops)).alias("_stop"))
     cand = cand.select("*", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_len"))
     cand = cand.where(F.col("_stop") > F.col("_len")).select(
         "path", *carry, (F.col("_stop") - F.col("_len")).cast("int").alias("position"),
