@@ -107,3 +107,17 @@ def completion_throughput(spark: SparkSession, root: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, root: str) -> DataFrame:
     return events.user_sessions(Catalog(spark, root).raw("record_events"))
+
+
+def status_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Batch form over the whole change log (the streaming job gives the same rows)."""
+    return events.status_changes(Catalog(spark, root).raw("record_events"))
+
+
+def data_import_events(spark: SparkSession, root: str) -> DataFrame:
+    return events.data_import_events(Catalog(spark, root).raw("record_events"))
+
+
+def merge_triggers(spark: SparkSession, root: str) -> DataFrame:
+    cat = Catalog(spark, root)
+    return events.merge_triggers(cat, events.status_changes(cat.raw("record_events")))
