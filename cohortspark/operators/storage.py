@@ -201,3 +201,43 @@ def file_size_quantiles(cat: Catalog, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx("size", [0.5, 0.95], accuracy).alias("q"))
     return g.select("area", "n", "total_bytes", F.col("q")[0].cast("long").alias("p50"),
                     F.col("q")[1].cast("long").alias("p95"))
+
+
+def resolve_bams(cat: Catalog, assembly: str = "HGA1") -> DataFrame:
+    """Each experiment's alignment for an assembly: one distinct url, or
+    ``missing`` / ``ambiguous``."""
+    e = cat.current("experiments")
+    urls = F.array_distinct(F.transform(F.filter(F.coalesce("bam_files", F.array()), lambda b: b["assembly"] == assembly),
+                                        lambda b: b["url"]))
+    e = e.select(F.col("pk").alias("experiment_pk"), urls.alias("u"))
+    return e.select("experiment_pk", F.when(F.size("u") == 1, F.col("u")[0]).alias("url"),
+                    F.when(F.size("u") == 0, "missing").when(F.size("u") > 1, "ambiguous").alias("error"))
+
+
+BED_TYPES = ["targets", "baits"]
+
+
+def resolve_beds(cat: Catalog) -> DataFrame:
+    """Targets and baits BED files of every technique in use, with no
+    assembly named: one registered assembly gives its url."""
+    slugs = cat.current("experiments").select(F.col("technique.slug").alias("technique_slug")).distinct() \
+        .where(F.col("technique_slug").isNotNull())
+    wanted = slugs.select("technique_slug", F.explode(F.array(*[F.lit(b) for b in BED_TYPES])).alias("bed_type"))
+    res = latest_resources(cat).where(F.col("model") == "techniques")
+    cands = res.select(F.col("owner").alias("technique_slug"), "url", "data_id", F.explode(
+        F.array(*[F.lit(b) for b in BED_TYPES])).alias("bed_type")).where(
+        F.col("data_id").endswith(F.concat(F.lit("_"), F.col("bed_type"), F.lit("_bedfile"))))
+    per = cands.groupBy("technique_slug", "bed_type").agg(F.count("*").alias("n"), F.min("url").alias("u"))
+    j = wanted.join(F.broadcast(per), ["technique_slug", "bed_type"], "left")
+    return j.select("technique_slug", "bed_type", F.when(F.col("n") == 1, F.col("u")).alias("url"),
+                    F.when(F.col("n").isNull(), "missing").when(F.col("n") > 1, "ambiguous").alias("error"))
+
+
+def resolve_references(cat: Catalog, data_id: str = "genome_fasta") -> DataFrame:
+    """The named resource of each assembly used by an application."""
+    names = cat.raw("applications").select(F.col("assembly.name").alias("assembly")).distinct() \
+        .where(F.col("assembly").isNotNull())
+    res = latest_resources(cat).where((F.col("model") == "assemblies") & (F.col("data_id") == data_id)) \
+        .select(F.col("owner").alias("assembly"), "url")
+    j = names.join(F.broadcast(res), "assembly", "left")
+    return j.select("assembly", "url", F.when(F.col("url").isNull(), "missing").alias("error"))

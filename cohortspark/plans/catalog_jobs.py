@@ -172,3 +172,15 @@ def trash_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 def file_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return storage.file_size_quantiles(Catalog(spark, root))
+
+
+def resolve_bams(spark: SparkSession, root: str) -> DataFrame:
+    return storage.resolve_bams(Catalog(spark, root))
+
+
+def resolve_beds(spark: SparkSession, root: str) -> DataFrame:
+    return storage.resolve_beds(Catalog(spark, root))
+
+
+def resolve_references(spark: SparkSession, root: str) -> DataFrame:
+    return storage.resolve_references(Catalog(spark, root))
