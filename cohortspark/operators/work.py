@@ -187,18 +187,20 @@ def reconcile_individuals(cat: Catalog, application_pk: int = 11) -> DataFrame:
     return j.select("individual_pk", action.alias("action"), F.col("s.analysis_pk").alias("analysis_pk"), "targets")
 
 
-def panel_requests(cat: Catalog, project_pk: int = 1) -> DataFrame:
-    """Each DNA tumour experiment of a project against the project's whole
-    set of DNA normals. The normals are aggregated per project and joined on
-    the project key."""
-    e = cat.current("experiments").where(F.array_contains("project_pks", F.lit(project_pk)))
+def panel_requests(cat: Catalog, project_pks=(1,)) -> DataFrame:
+    """Each DNA tumour experiment of the given projects against its
+    project's whole set of DNA normals. Normals are aggregated per project
+    and joined back on the project key, so no pairs are enumerated."""
+    e = cat.current("experiments").select(F.col("pk").alias("experiment_pk"), "sample_pk",
+                                          F.col("technique.category").alias("tc"),
+                                          F.explode(F.array_distinct("project_pks")).alias("project_pk"))
+    e = e.where(F.col("project_pk").isin(*project_pks) & (F.col("tc") == "DNA"))
     s = cat.current("samples").select(F.col("pk").alias("sample_pk"), "category")
-    es = e.select(F.col("pk").alias("experiment_pk"), "sample_pk", F.col("technique.category").alias("tc")) \
-        .join(s, "sample_pk", "left").where(F.col("tc") == "DNA").withColumn("_project", F.lit(project_pk))
-    normals = es.where(F.col("category") == "NORMAL").groupBy("_project").agg(
+    es = e.join(s, "sample_pk", "left")
+    normals = es.where(F.col("category") == "NORMAL").groupBy("project_pk").agg(
         F.array_sort(F.collect_set("experiment_pk")).alias("references"))
     tumours = es.where(F.col("category") == "TUMOR")
-    j = tumours.join(normals, "_project", "left")
+    j = tumours.join(normals, "project_pk", "left")
     return j.select(F.lit("panel").alias("source"), F.array("experiment_pk").alias("targets"),
                     F.coalesce("references", empty_long_array()).alias("references"))
 
@@ -211,7 +213,7 @@ def build_requests(cat: Catalog, pairs: DataFrame, application_pk: int = 6, proj
     a = cat.current("analyses").where(F.col("application_pk") == application_pk).select(
         F.lit("earlier").alias("source"), as_set(F.col("targets")).alias("targets"),
         as_set(F.col("references")).alias("references"))
-    return p.unionByName(a).unionByName(panel_requests(cat, project_pk))
+    return p.unionByName(a).unionByName(panel_requests(cat, (project_pk,)))
 
 
 def target_reference_overlap(cat: Catalog, pairs: DataFrame) -> DataFrame:
