@@ -20,13 +20,17 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None, app_name: str = "cohortspark") -> SparkSession:
+                  checkpoint_dir: str | None = None, app_name: str = "cohortspark",
+                  driver_memory: str | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect.
 
     ``checkpoint_dir`` is used only when the cluster has not named one in
-    ``spark.checkpoint.dir``.
+    ``spark.checkpoint.dir``. ``driver_memory`` matters in local mode, where
+    the driver's heap is the executors' heap.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     for key, value in DEFAULT_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
