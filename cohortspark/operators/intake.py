@@ -39,8 +39,14 @@ def match_paths(files: DataFrame, eligible: DataFrame, ignore_case: bool = False
     """
     ids = eligible.select(F.col("pk").alias("experiment_pk"), "identifier",
                           normalise_separators(F.col("identifier"), ignore_case).alias("needle"))
-    # The set of identifier lengths is bounded by the longest identifier.
-    lengths = sorted(r[0] for r in ids.select(F.length("needle").alias("n")).distinct().collect() if r[0])
+    # The identifier lengths, first and last characters: small sets bounded
+    # by the longest identifier and the alphabet, used to cut candidates
+    # before the join.
+    shape = ids.select(F.length("needle").alias("n"), F.substr("needle", F.lit(1), F.lit(1)).alias("f"),
+                       F.substr("needle", F.length("needle"), F.lit(1)).alias("l")).distinct().collect()
+    lengths = sorted({r["n"] for r in shape if r["n"]})
+    firsts = sorted({r["f"] for r in shape if r["f"]})
+    lasts = sorted({r["l"] for r in shape if r["l"]})
     if not lengths:
         schema = "path string, experiment_pk bigint, position int, identifier string"
         for c in carry:
@@ -54,7 +60,9 @@ def match_paths(files: DataFrame, eligible: DataFrame, ignore_case: bool = False
     base = files.select("path", *carry, normalise_separators(F.col("path"), ignore_case).alias("_norm"))
     cand = base.select("path", *carry, "_norm", F.explode(F.when(F.size(parts) > 1, stops)).alias("_stop"))
     cand = cand.select("*", F.explode(F.array(*[F.lit(n) for n in lengths])).alias("_len"))
-    cand = cand.where(F.col("_stop") > F.col("_len")).select(
+    cand = cand.where((F.col("_stop") > F.col("_len"))
+                      & F.substr("_norm", F.col("_stop") - 1, F.lit(1)).isin(*lasts)
+                      & F.substr("_norm", F.col("_stop") - F.col("_len"), F.lit(1)).isin(*firsts)).select(
         "path", *carry, (F.col("_stop") - F.col("_len")).cast("int").alias("position"),
         F.substr("_norm", F.col("_stop") - F.col("_len"), F.col("_len")).alias("needle"))
     hits = cand.join(ids, "needle")
