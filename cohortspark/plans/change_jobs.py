@@ -121,3 +121,16 @@ def data_import_events(spark: SparkSession, root: str) -> DataFrame:
 def merge_triggers(spark: SparkSession, root: str) -> DataFrame:
     cat = Catalog(spark, root)
     return events.merge_triggers(cat, events.status_changes(cat.raw("record_events")))
+
+
+def bad_bed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """BED lines set aside, with the reason (the quarantine of bed_import)."""
+    return intervals.bad_bed_lines(Catalog(spark, root).raw("interval_lines"))
+
+
+def merge_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Every succeeded input of every ready merge group, as rows."""
+    cat = Catalog(spark, root)
+    p = merge.merge_inputs(cat, "project").selectExpr("'project' AS level", "*")
+    i = merge.merge_inputs(cat, "individual").selectExpr("'individual' AS level", "*")
+    return p.unionByName(i)
