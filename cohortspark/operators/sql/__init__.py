@@ -10,5 +10,5 @@ from pathlib import Path
 HERE = Path(__file__).parent
 
 
-def reference_queries() -> dict[str, str]:
+def duckdb_queries() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
