@@ -49,18 +49,6 @@ def filter_json(cat: Catalog, key: str = "library_kit") -> DataFrame:
     return e.where("_isnull").drop("_isnull")
 
 
-def sample_identifier_list(cat: Catalog) -> DataFrame:
-    """A mixed identifier list built from the experiments: keys, system ids
-    and lower-cased system ids, plus an empty entry, a zero and an unknown id."""
-    e = cat.current("experiments")
-    entry = (F.when(F.col("pk") % 5 == 0, F.col("pk").cast("string"))
-             .when(F.col("pk") % 5 == 1, F.col("system_id"))
-             .when(F.col("pk") % 5 == 2, F.lower("system_id")))
-    built = e.select(entry.alias("identifier")).where(F.col("identifier").isNotNull())
-    extra = cat.spark.createDataFrame([("",), ("0",), ("NOPE_ID",)], "identifier string")
-    return built.unionByName(extra)
-
-
 def lookup_identifiers(experiments: DataFrame, identifiers: DataFrame) -> DataFrame:
     """Resolve identifiers: all digits is a key, anything else a system id
     (exact, case-sensitive). One row per distinct identifier."""

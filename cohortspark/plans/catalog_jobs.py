@@ -24,11 +24,6 @@ def filter_json(spark: SparkSession, root: str) -> DataFrame:
     return lookups.filter_json(Catalog(spark, root))
 
 
-def lookup_identifiers(spark: SparkSession, root: str) -> DataFrame:
-    cat = Catalog(spark, root)
-    return lookups.lookup_identifiers(cat.current("experiments"), lookups.sample_identifier_list(cat))
-
-
 def select_analyses(spark: SparkSession, root: str) -> DataFrame:
     return lookups.select_analyses(Catalog(spark, root))
 

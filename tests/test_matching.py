@@ -38,3 +38,13 @@ def test_read_pairs(spark):
     df = spark.createDataFrame(lines, "sheet_id long, application_pk long, line_no int, line string")
     got = {r.line_no: (r.target_id, r.reference_id, r.error) for r in read_pairs(df).collect()}
     assert got == {2: ("A", "B", None), 4: (None, None, "one_column"), 5: ("A", "B", None), 6: ("a", "b", None)}
+
+
+def test_lookup_identifiers(spark):
+    from cohortspark.operators.lookups import lookup_identifiers
+    exps = spark.createDataFrame([(5, "E_5"), (12, "Ab_12")], "pk long, system_id string")
+    ids = spark.createDataFrame([("5",), ("Ab_12",), ("ab_12",), ("",), ("0",), ("007",), ("E_5",), ("E_5",)],
+                                "identifier string")
+    got = {r.identifier: (r.kind, r.pk) for r in lookup_identifiers(exps, ids).collect()}
+    assert got == {"5": ("pk", 5), "Ab_12": ("system_id", 12), "ab_12": ("system_id", None), "": ("system_id", None),
+                   "0": ("pk", None), "007": ("pk", None), "E_5": ("system_id", 5)}
