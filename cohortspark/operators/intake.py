@@ -67,7 +67,7 @@ def match_paths(files: DataFrame, eligible: DataFrame, ignore_case: bool = False
         F.substr("_norm", F.col("_stop") - F.col("_len"), F.col("_len")).alias("needle"))
     hits = cand.join(ids, "needle")
     best = hits.groupBy("path").agg(F.min(F.struct("position", "experiment_pk", "identifier", *carry)).alias("m"))
-    return best.select("path", "m.*")
+    return best.select("path", "m.experiment_pk", "m.position", "m.identifier", *[f"m.{c}" for c in carry])
 
 
 def match_files(cat: Catalog, key: str = "system_id", ignore_case: bool = False) -> DataFrame:
