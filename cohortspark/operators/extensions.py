@@ -8,7 +8,6 @@ per-row error capture, so one failure never stops the rest.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 import pandas as pd
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from cohortspark.functions.filetypes import classify_path
 from cohortspark.operators.common import empty_long_array
 from cohortspark.operators.results import application_specs, json_text
-from cohortspark.operators.validate import RULES, rule_table
+from cohortspark.operators.validate import rule_table
 from cohortspark.operators.work import classify_work
 from cohortspark.sources.catalog import Catalog
 
@@ -209,6 +208,3 @@ def lane_hook(file_url: Column, annotations: Column) -> Column:
     return F.to_json(F.when(lane != "", F.map_concat(F.map_filter(m, lambda k, v: k != "lane"),
                                                      F.create_map(F.lit("lane"), lane))).otherwise(m))
 
-
-def as_json(obj) -> str:
-    return json.dumps(obj, sort_keys=True)

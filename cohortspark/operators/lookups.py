@@ -83,10 +83,6 @@ def select_analyses(cat: Catalog, selectors=(("ALIGN_DNA", None, None), ("CALL_S
     return a.join(chosen, "application_pk", "left_semi").select("pk", "application_pk")
 
 
-def _path_text(value: Column, key: str) -> Column:
-    return F.coalesce(value, F.lit(None).cast("string"))
-
-
 def project_paths(cat: Catalog) -> DataFrame:
     """Dotted paths out of nested experiments as text. A missing key, or a step
     into null or a non-object, gives ``missing:<key>``; a null leaf stays null;

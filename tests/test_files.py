@@ -5,7 +5,6 @@ import shutil
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortspark.operators import extensions, manifests, transfer
 from cohortspark.sources.files import scan_files

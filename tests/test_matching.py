@@ -1,7 +1,5 @@
 """File matching, identifier conflicts and pair parsing on hand-made rows."""
 
-from pyspark.sql import functions as F
-
 from cohortspark.operators.intake import match_paths
 from cohortspark.operators.pairs import read_pairs
 
