@@ -233,3 +233,31 @@ def distinct_landing_ids(cat: Catalog, rsd: float = 0.01) -> DataFrame:
     return j.groupBy("center").agg(F.count("*").alias("n_files"),
                                    F.approx_count_distinct("experiment_pk", rsd).alias("approx_experiments"),
                                    F.approx_count_distinct("owner", rsd).alias("approx_owners"))
+
+
+def import_snapshot(cat: Catalog, rows: DataFrame | None = None) -> DataFrame:
+    """The current experiments after an import: experiments whose files are
+    all fine get their new raw data list and, when they had none, their
+    sharded storage directory; every other experiment is unchanged."""
+    rows = raw_data_import(cat) if rows is None else rows
+    new = register_raw_data(rows).select(F.col("experiment_pk").alias("pk"), F.col("raw_data").alias("_new"))
+    e = cat.current("experiments").join(new, "pk", "left")
+    raw_type = "array<struct<file_url:string,file_type:string,hash_value:bigint,file_data:string>>"
+    new_raw = F.transform("_new", lambda r: F.struct(r["file_url"].alias("file_url"), r["file_type"].alias("file_type"),
+                                                     r["hash_value"].alias("hash_value"),
+                                                     F.lit(None).cast("string").alias("file_data")))
+    imported = F.col("_new").isNotNull()
+    out = e.withColumn("raw_data", F.when(imported, new_raw.cast(raw_type)).otherwise(F.col("raw_data"))) \
+        .withColumn("storage_url", F.when(imported & F.col("storage_url").isNull(),
+                                          storage_dir("experiments", F.col("pk"))).otherwise(F.col("storage_url")))
+    return out.select(*cat.current("experiments").columns)
+
+
+def write_import(cat: Catalog, out_dir: str) -> None:
+    """Write the experiments snapshot, the rows of experiments that could not
+    be imported (quarantine) and the import summary."""
+    rows = raw_data_import(cat)
+    import_snapshot(cat, rows).write.mode("overwrite").parquet(f"{out_dir}/experiments")
+    bad = rows.groupBy("experiment_pk").agg(F.bool_and("ok").alias("_ok")).where(~F.col("_ok")).select("experiment_pk")
+    rows.join(bad, "experiment_pk", "left_semi").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    import_summary(cat, rows).write.mode("overwrite").parquet(f"{out_dir}/summary")

@@ -53,3 +53,18 @@ def test_sorted_intervals_round_trip(spark, small_root, out):
     assert back.count() == ranked.count()
     assert back.select("resource_pk", "ordinal").distinct().count() == ranked.count()
     assert os.path.isdir(f"{out}/bed")
+
+
+def test_second_import_registers_nothing(spark, small_root, out):
+    from cohortspark.operators import intake
+    cat = Catalog(spark, small_root)
+    first = intake.register_raw_data(intake.raw_data_import(cat))
+    assert first.count() > 0
+    intake.write_import(cat, out)
+    snapshot = spark.read.parquet(f"{out}/experiments")
+    again = Catalog(spark, small_root, tables={"experiments": snapshot})
+    assert intake.register_raw_data(intake.raw_data_import(again)).count() == 0
+    done = snapshot.join(first.select(F.col("experiment_pk").alias("pk")), "pk", "left_semi")
+    assert done.where("storage_url is null or size(raw_data) = 0").count() == 0
+    labels = {r.label for r in spark.read.parquet(f"{out}/summary").collect()}
+    assert labels <= {"skipped", "matched", "missing"}
