@@ -306,3 +306,17 @@ def match_existing_pairs(cat: Catalog) -> DataFrame:
     j = all_req.join(found, "request_id", "left")
     return j.select(F.col("request_id.sheet_id").alias("sheet_id"), F.col("request_id.line_no").alias("line_no"),
                     "analysis_pk")
+
+
+def created_rows(cat: Catalog, created: DataFrame, when: str) -> DataFrame:
+    """New analyses as full rows of the analyses table, stamped ``when``
+    (UTC), ready to append."""
+    columns = cat.raw("analyses").columns
+    ts = F.to_timestamp(F.lit(when))
+    filled = created.select(
+        "pk", "application_pk", "status", F.lit(None).cast("string").alias("ran_by"), "targets", "references",
+        "upstream", F.lit(None).cast("bigint").alias("project_pk"), F.lit(None).cast("bigint").alias("individual_pk"),
+        "storage_url", F.lit(None).cast("bigint").alias("storage_usage"), F.lit("{}").alias("results"),
+        F.lit(None).cast("string").alias("notes"), F.array().cast("array<string>").alias("tags"),
+        F.lit(None).cast("string").alias("custom_fields"), ts.alias("created"), ts.alias("modified"))
+    return filled.select(*columns)

@@ -68,3 +68,18 @@ def test_second_import_registers_nothing(spark, small_root, out):
     assert done.where("storage_url is null or size(raw_data) = 0").count() == 0
     labels = {r.label for r in spark.read.parquet(f"{out}/summary").collect()}
     assert labels <= {"skipped", "matched", "missing"}
+
+
+def test_second_creation_creates_nothing(spark, small_root):
+    from cohortspark.operators import work
+    cat = Catalog(spark, small_root)
+    created = work.create_analyses(cat)
+    n = created.count()
+    assert n > 0
+    keys = created.select("pk").collect()
+    assert sorted(r.pk for r in keys) == list(range(min(r.pk for r in keys), min(r.pk for r in keys) + n))
+    grown = cat.raw("analyses").unionByName(work.created_rows(cat, created, "2027-01-01 00:00:00"))
+    again = Catalog(spark, small_root, tables={"analyses": grown})
+    assert work.create_analyses(again).count() == 0
+    readiness = work.call_readiness(again)
+    assert readiness.where("outcome = 'run' and reason = 'new'").count() == 0
