@@ -256,3 +256,25 @@ def get_or_create(cat: Catalog) -> DataFrame:
     first = rows.groupBy("natural_key").agg(F.min("pk").alias("resolved_pk"))
     j = rows.join(first, "natural_key")
     return j.select("pk", "natural_key", "resolved_pk", (F.col("pk") == F.col("resolved_pk")).alias("created"))
+
+
+def status_snapshot(cat: Catalog) -> DataFrame:
+    """Current analyses with the change log applied: new status, runner and
+    storage usage, and ``modified`` moved to the latest event considered, so
+    applying the same log again changes nothing."""
+    applied = apply_status_events(cat).select("pk", F.col("status").alias("_s"), F.col("ran_by").alias("_r"),
+                                              F.col("storage_usage").alias("_u"))
+    a = cat.current("analyses")
+    ev = analysis_events(cat).where(F.col("field").isin("status", "ran_by", "storage_usage"))
+    latest = ev.join(a.select(F.col("pk").alias("record_pk"), F.col("modified").alias("_m")), "record_pk") \
+        .where(F.col("ts") > F.col("_m")).groupBy(F.col("record_pk").alias("pk")).agg(F.max("ts").alias("_t"))
+    out = a.join(applied, "pk").join(latest, "pk", "left")
+    out = out.withColumn("status", F.col("_s")).withColumn("ran_by", F.col("_r")).withColumn("storage_usage", F.col("_u")) \
+        .withColumn("modified", F.greatest("modified", F.coalesce("_t", "modified")))
+    return out.select(*a.columns)
+
+
+def unknown_record_events(cat: Catalog) -> DataFrame:
+    """Analysis change events whose record is not a current analysis (rejects)."""
+    return analysis_events(cat).join(cat.current("analyses").select(F.col("pk").alias("record_pk")), "record_pk",
+                                     "left_anti")

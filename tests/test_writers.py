@@ -83,3 +83,12 @@ def test_second_creation_creates_nothing(spark, small_root):
     assert work.create_analyses(again).count() == 0
     readiness = work.call_readiness(again)
     assert readiness.where("outcome = 'run' and reason = 'new'").count() == 0
+
+
+def test_applying_status_events_twice_changes_nothing(spark, small_root):
+    from cohortspark.operators import changes
+    cat = Catalog(spark, small_root)
+    assert changes.apply_status_events(cat).where("changed").count() > 0
+    again = Catalog(spark, small_root, tables={"analyses": changes.status_snapshot(cat)})
+    assert changes.apply_status_events(again).where("changed").count() == 0
+    assert changes.unknown_record_events(cat).where("endpoint != 'analyses'").count() == 0
