@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from cohortspark.llm.common import Remembered, read_table
 
 SPACE = "▁"
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 CACHED_WORDS = 200_000
 CACHED_PAIRS = 500_000
 
@@ -44,8 +43,12 @@ class PieceCoder:
         self.finder.make_automaton()
         known = "".join(re.escape(c) for c in sorted({c for c in self.id_of if len(c) == 1}))
         self.runs = re.compile(f"[{known}]+|[^{known}]")
-        # No piece has a space after another character, so merges stay inside a word and its spaces.
-        if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.id_of):
+        # No piece has a space after another character, or a letter beside a sign, so merges
+        # stay inside such a stretch. Signs that the vocabulary joins with others aren't letters.
+        signs = "".join({c for p in self.id_of for c in p if not c.isalpha()} - {SPACE})
+        letter = rf"[^\W\d_{re.escape(signs)}]"
+        self.stretches = re.compile(rf"{SPACE}*(?:{letter}+|(?:(?!{SPACE}|{letter}).)+)|{SPACE}+", re.DOTALL)
+        if any(len(self.stretches.findall(p)) > 1 for p in self.id_of):
             raise ValueError("this vocabulary has pieces that span words")
         self.pairs: dict[int, bool] = {}
         self.sizes = [len(p) for p in pieces]
@@ -118,7 +121,7 @@ class PieceCoder:
         if not text:
             return []
         marked = SPACE + text.replace(" ", SPACE)
-        return list(chain.from_iterable(map(self.words.__getitem__, WORD.findall(marked))))
+        return list(chain.from_iterable(map(self.words.__getitem__, self.stretches.findall(marked))))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids: byte pieces joined into characters, the first space removed."""
