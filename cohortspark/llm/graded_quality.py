@@ -73,8 +73,8 @@ def fit_grades(texts: list[list[int]], grades: np.ndarray, steps: int = STEPS, d
     ``MAX_FEATURES``, the strongest. Weights take Newton steps, then the thresholds do.
     """
     n, cuts = len(texts), max(1, int(grades.max()))
-    used, columns = np.unique(np.concatenate(texts).astype(np.int64), return_inverse=True)
-    rows, index = np.repeat(np.arange(n), [len(t) for t in texts]), np.arange(n)
+    columns = np.concatenate(texts).astype(np.int32)
+    rows, index = np.repeat(np.arange(n, dtype=np.int32), [len(t) for t in texts]), np.arange(n)
     share = np.clip([(grades > k).mean() for k in range(cuts)], 1e-3, 1 - 1e-3)
     thresholds = np.log(1 / share - 1)
 
@@ -87,11 +87,11 @@ def fit_grades(texts: list[list[int]], grades: np.ndarray, steps: int = STEPS, d
         return tail[index, grades] + tail[index, grades + 1] - 1
 
     start = by_score(tails(np.zeros(n)))
-    seen = np.bincount(columns)
-    strength = np.abs(np.bincount(columns, start[rows])) / np.sqrt(seen * max((start ** 2).mean(), 1e-9))
+    seen = np.maximum(np.bincount(columns, minlength=BUCKETS), 1)
+    strength = np.abs(np.bincount(columns, start[rows], BUCKETS)) / np.sqrt(seen * max((start ** 2).mean(), 1e-9))
     telling = np.argsort(-strength, kind="stable")[:MAX_FEATURES]
     telling = telling[strength[telling] >= SIGNIFICANT]
-    place = np.full(len(used), -1)
+    place = np.full(BUCKETS, -1)
     place[telling] = np.arange(len(telling))
     has = place[columns] >= 0
     matrix = np.zeros((n, len(telling)), np.float32)
@@ -113,7 +113,7 @@ def fit_grades(texts: list[list[int]], grades: np.ndarray, steps: int = STEPS, d
             high = thresholds[k + 1] - 1e-2 if k + 1 < cuts else np.inf
             thresholds[k] = np.clip(thresholds[k] - step, low, high)
     spread = np.zeros(BUCKETS, np.float32)
-    spread[used[telling]] = weights
+    spread[telling] = weights
     return GradeModel(spread, thresholds)
 
 
