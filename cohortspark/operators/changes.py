@@ -140,7 +140,7 @@ def declared_keys(cat: Catalog) -> DataFrame:
 
 def promote_finished(cat: Catalog, force: bool = False) -> DataFrame:
     """FINISHED analyses become SUCCEEDED when every declared result key is
-    present, FAILED otherwise; tagged ones are held unless forced."""
+    present in a results object, FAILED otherwise; tagged ones are held unless forced."""
     a = cat.current("analyses").where(F.col("status") == "FINISHED").withColumn(
         "level", analysis_level(F.col("project_pk"), F.col("individual_pk")))
     j = a.join(F.broadcast(declared_keys(cat)), ["application_pk", "level"], "left")
@@ -148,7 +148,7 @@ def promote_finished(cat: Catalog, force: bool = False) -> DataFrame:
     keys = F.coalesce("keys", F.array().cast("array<string>"))
     missing = F.filter(keys, lambda k: ~F.coalesce(F.map_contains_key(m, k), F.lit(False)))
     held = F.lit(False) if force else F.coalesce(F.array_contains("tags", PROCESSING_TAG), F.lit(False))
-    outcome = F.when(held, "held").when(F.size(missing) == 0, "SUCCEEDED").otherwise("FAILED")
+    outcome = F.when(held, "held").when(m.isNotNull() & (F.size(missing) == 0), "SUCCEEDED").otherwise("FAILED")
     return j.select("pk", outcome.alias("outcome"), F.when(~held, F.array_join(missing, ",")).alias("missing_keys"))
 
 
@@ -251,7 +251,7 @@ def get_or_create(cat: Catalog) -> DataFrame:
     """Create requests resolved by natural key (center, species, identifier,
     normalised): requests sharing a key resolve to the smallest key."""
     i = cat.current("individuals")
-    nk = F.concat_ws("|", F.col("center"), F.upper("species"), F.upper(F.trim("identifier")))
+    nk = F.concat_ws("|", F.col("center"), F.upper("species"), F.upper(F.btrim("identifier", F.lit(" \t\r\n\v\f"))))
     rows = i.select("pk", nk.alias("natural_key"))
     first = rows.groupBy("natural_key").agg(F.min("pk").alias("resolved_pk"))
     j = rows.join(first, "natural_key")

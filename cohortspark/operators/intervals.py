@@ -12,20 +12,20 @@ from cohortspark.functions.numbering import number_rows
 def parse_bed(lines: DataFrame) -> DataFrame:
     """Classify every line: header (no row), bad (with a reason) or good
     (chrom, start, end, rest). Fields split on tabs, or on runs of spaces
-    when a line has no tab."""
+    when a line has no tab. A position beyond 64 bits is a bad one."""
     l = lines.select("resource_pk", "line_no", F.regexp_replace("line", "\r$", "").alias("line"))
-    t = F.trim(F.col("line"))
+    t = F.btrim("line", F.lit(" \t\r\n\v\f"))
     header = (t == "") | t.startswith("track") | t.startswith("browser") | t.startswith("#")
     l = l.where(~header)
     fields = F.when(F.col("line").contains("\t"), F.split("line", "\t")).otherwise(F.split(F.trim("line"), " +"))
     l = l.withColumn("f", fields)
     start_txt, end_txt = F.try_element_at("f", F.lit(2)), F.try_element_at("f", F.lit(3))
-    start = F.when(start_txt.rlike("^[0-9]+$"), start_txt.cast("decimal(38,0)"))
-    end = F.when(end_txt.rlike("^[0-9]+$"), end_txt.cast("decimal(38,0)"))
+    start = F.when(start_txt.rlike("^[0-9]+$"), start_txt.try_cast("long"))
+    end = F.when(end_txt.rlike("^[0-9]+$"), end_txt.try_cast("long"))
     reason = (F.when(F.size("f") < 3, "too_few_fields").when(start.isNull(), "bad_start")
               .when(end.isNull(), "bad_end").when(end < start, "end_before_start"))
-    return l.select("resource_pk", "line_no", "line", F.col("f")[0].alias("chrom"), start.cast("long").alias("start"),
-                    end.cast("long").alias("end"),
+    return l.select("resource_pk", "line_no", "line", F.col("f")[0].alias("chrom"), start.alias("start"),
+                    end.alias("end"),
                     F.when(F.size("f") > 3, F.array_join(F.slice("f", 4, 1 << 30), "\t")).alias("rest"),
                     reason.alias("reason"))
 

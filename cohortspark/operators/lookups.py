@@ -177,7 +177,7 @@ def hydrate_records(cat: Catalog) -> DataFrame:
                                       F.struct("pk", "system_id", "category").alias("sample"))
     i = cat.current("individuals").select(F.col("pk").alias("_ipk"),
                                           F.struct("pk", "system_id", "species").alias("individual"))
-    projects = F.broadcast(cat.raw("projects").select(F.col("pk").alias("_ppk"), "title"))
+    projects = cat.raw("projects").select(F.col("pk").alias("_ppk"), "title")
     links = e.select(F.col("pk").alias("_epk"), F.explode(F.array_distinct("project_pks")).alias("_ppk"))
     nested = (links.join(projects, "_ppk").groupBy("_epk")
               .agg(F.array_sort(F.collect_list(F.struct(F.col("_ppk").alias("pk"), "title"))).alias("projects")))
@@ -249,9 +249,14 @@ EXPORT_HEADER = ["pk", "system_id", "identifier", "sample.system_id", "sample.ca
 
 def write_metadata(rows: DataFrame, tsv_dir: str, json_dir: str) -> None:
     """Write the export twice: TSV with the dotted header, and JSON lines with
-    sorted keys and null fields kept."""
-    renamed = rows.toDF(*EXPORT_HEADER)
+    sorted keys and null fields kept. In the TSV, a backslash, tab or line end inside
+    a value is written as \\\\, \\t, \\n or \\r; null and empty text are both empty."""
+    escaped = [F.replace(F.replace(F.replace(F.replace(F.col(c), F.lit("\\"), F.lit("\\\\")), F.lit("\t"), F.lit("\\t")),
+                                   F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r")).alias(c) if kind == "string" else F.col(c)
+               for c, kind in rows.dtypes]
+    renamed = rows.select(*escaped).toDF(*EXPORT_HEADER)
     renamed.write.mode("overwrite").option("sep", "\t").option("header", True).option("nullValue", "") \
+        .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
         .option("quote", "\u0000").csv(tsv_dir)
     rows.select(*sorted(rows.columns)).write.mode("overwrite").option("ignoreNullFields", False).json(json_dir)
 

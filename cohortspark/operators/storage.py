@@ -100,7 +100,12 @@ def newest_matching_file(cat: Catalog) -> DataFrame:
     specs = F.broadcast(declared_results(cat).where(F.col("pattern").isNotNull())
                         .select("application_pk", "level", "result_key", "pattern", "exclude", "optional"))
     wanted = a.join(specs, ["application_pk", "level"])
-    files = distinct_files(cat.raw("file_inventory")).select(
+    # A few declared patterns: only files with a fitting name are carried up to their directories.
+    patterns = [r[0] for r in declared_results(cat).where("pattern is not null").select("pattern").distinct().collect()]
+    fits = F.lit(False)
+    for p in patterns:
+        fits = fits | F.regexp_like(F.substring_index("path", "/", -1), glob_regex(F.lit(p), ".*"))
+    files = distinct_files(cat.raw("file_inventory")).where(fits).select(
         "path", "modified", F.explode(ancestors_nonempty(F.col("path"))).alias("dir"))
     j = files.join(wanted, files["dir"] == wanted["storage_url"])
     rel = F.substr("path", F.length("storage_url") + 2)
@@ -155,8 +160,8 @@ def check_genome_indexes(cat: Catalog) -> DataFrame:
 def link_index(cat: Catalog) -> DataFrame:
     """Browse links: project folders to experiments, and targets and owning
     projects to succeeded analyses."""
-    projects = F.broadcast(cat.raw("projects").where(F.col("storage_url").isNotNull())
-                           .select(F.col("pk").alias("project_pk"), F.col("storage_url").alias("p_url")))
+    projects = cat.raw("projects").where(F.col("storage_url").isNotNull()) \
+        .select(F.col("pk").alias("project_pk"), F.col("storage_url").alias("p_url"))
     e = cat.current("experiments").where(F.col("storage_url").isNotNull())
     exp_links = (e.select("system_id", "storage_url", F.explode(F.array_distinct("project_pks")).alias("project_pk"))
                  .join(projects, "project_pk")

@@ -37,13 +37,13 @@ def bed_files(cat: Catalog) -> DataFrame:
 
 
 def member_facts(cat: Catalog, requests: DataFrame) -> DataFrame:
-    """One row per distinct (request, role, experiment) with every fact the
-    rules test."""
-    t = requests.select("request_id", "application_pk", F.lit("target").alias("role"),
-                        F.explode(as_set(F.col("targets"))).alias("experiment_pk"))
-    r = requests.select("request_id", "application_pk", F.lit("reference").alias("role"),
-                        F.explode(as_set(F.col("references"))).alias("experiment_pk"))
-    m = t.unionByName(r)
+    """One row per distinct (request, experiment) with every fact the rules
+    test; an experiment on both sides is one member with both flags."""
+    sides = requests.select("request_id", "application_pk", as_set(F.col("targets")).alias("_t"),
+                            as_set(F.col("references")).alias("_r"))
+    m = sides.select("*", F.explode(F.array_union("_t", "_r")).alias("experiment_pk")).select(
+        "request_id", "application_pk", "experiment_pk", F.array_contains("_t", F.col("experiment_pk")).alias("is_target"),
+        F.array_contains("_r", F.col("experiment_pk")).alias("is_reference"))
     raw_types = F.array_distinct(F.transform(F.coalesce("raw_data", F.array()), lambda x: F.when(
         x["file_type"].startswith("FASTQ_"), F.lit("FASTQ")).otherwise(x["file_type"])))
     e = cat.current("experiments").select(
@@ -67,7 +67,7 @@ def member_facts(cat: Catalog, requests: DataFrame) -> DataFrame:
     s_found = found & F.coalesce("s_found", F.lit(False))
     i_found = s_found & F.coalesce("i_found", F.lit(False))
     return j.select(
-        "request_id", "application_pk", "role", "experiment_pk", found.alias("found"), "tech_pk", "platform_pk",
+        "request_id", "application_pk", "is_target", "is_reference", "experiment_pk", found.alias("found"), "tech_pk", "platform_pk",
         F.when(s_found, F.col("individual_pk")).alias("individual_pk"), "raw_types",
         (found & (F.col("tech_category") == "DNA")).alias("dna"),
         (found & (F.col("tech_category") == "RNA")).alias("rna"),
@@ -89,7 +89,7 @@ def rule_table(cat: Catalog, requests: DataFrame) -> DataFrame:
     """Per request: its application's rules, a failure flag per rule and the
     detail columns the reports need."""
     f = member_facts(cat, requests)
-    is_t, is_r = F.col("role") == "target", F.col("role") == "reference"
+    is_t, is_r = F.col("is_target"), F.col("is_reference")
     g = f.groupBy("request_id").agg(
         F.count_if(is_t).alias("n_t"), F.count_if(is_r).alias("n_r"),
         F.min(F.when(is_t, F.col("experiment_pk"))).alias("t_pk"),
@@ -153,10 +153,17 @@ def analysis_requests(cat: Catalog) -> DataFrame:
     return a.select(F.col("pk").alias("request_id"), "application_pk", "targets", "references")
 
 
+def requests_under(cat: Catalog, rules: list[str]) -> DataFrame:
+    """Requests of applications that list any of ``rules``."""
+    apps = cat.raw("applications").where(F.arrays_overlap("rules", F.array(*map(F.lit, rules)))) \
+        .select(F.col("pk").alias("application_pk"))
+    return analysis_requests(cat).join(apps, "application_pk", "left_semi")
+
+
 def failures(cat: Catalog, rules: list[str]) -> DataFrame:
     """(analysis_pk, rule, detail columns) for each listed rule an analysis's
     application lists and the analysis breaks."""
-    t = rule_table(cat, analysis_requests(cat))
+    t = rule_table(cat, requests_under(cat, rules))
     t = t.select("*", F.explode(F.filter("failing", lambda r: r.isin(*rules))).alias("rule"))
     return t.withColumnRenamed("request_id", "analysis_pk")
 
@@ -166,8 +173,14 @@ def check_pairs(cat: Catalog) -> DataFrame:
 
 
 def check_cardinality(cat: Catalog) -> DataFrame:
-    return failures(cat, ["one_target", "one_target_no_reference", "at_least_one_target_one_reference"]) \
-        .select("analysis_pk", "rule")
+    """Needs only the request's own lists, not its members' records."""
+    n_t, n_r = F.size(as_set(F.col("targets"))), F.size(as_set(F.col("references")))
+    fails = {"one_target": n_t != 1, "one_target_no_reference": (n_t != 1) | (n_r != 0),
+             "at_least_one_target_one_reference": (n_t < 1) | (n_r < 1)}
+    broken = F.array_compact(F.array(*[F.when(bad & F.array_contains("rules", rule), F.lit(rule)) for rule, bad in fails.items()]))
+    apps = cat.raw("applications").select(F.col("pk").alias("application_pk"), "rules")
+    return requests_under(cat, list(fails)).join(apps, "application_pk").select(
+        F.col("request_id").alias("analysis_pk"), F.explode(broken).alias("rule"))
 
 
 def check_raw_data(cat: Catalog) -> DataFrame:
