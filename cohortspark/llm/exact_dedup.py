@@ -13,6 +13,7 @@ import uuid
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from cohortspark.llm.common import deal_out, free_name, group_totals, materialise, read_table
 from cohortspark.session import fresh_work_dir
@@ -20,7 +21,7 @@ from cohortspark.session import fresh_work_dir
 BUCKETS = 64
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def text_digest(texts: pd.Series) -> pd.Series:
     """SHA-256 of the UTF-8 text with A-Z in lower case; a null text counts as empty."""
     return texts.map(lambda t: hashlib.sha256((t or "").encode().lower()).digest())
