@@ -68,8 +68,8 @@ class GradeModel:
 def fit_grades(texts: list[list[int]], grades: np.ndarray, steps: int = STEPS, decay: float = DECAY) -> GradeModel:
     """Fit weights and ordered thresholds to the features and grades (0, 1, ...) of some texts.
 
-    Features that go with the grades by more than chance take part: their summed slope
-    at equal weights lies ``SIGNIFICANT`` standard deviations from zero. Of these at most
+    Features that go with the grades by more than chance take part: their texts exceed some
+    grade more or less often than all do, by ``SIGNIFICANT`` standard deviations. Of these at most
     ``MAX_FEATURES``, the strongest. Weights take Newton steps, then the thresholds do.
     """
     n, cuts = len(texts), max(1, int(grades.max()))
@@ -86,9 +86,11 @@ def fit_grades(texts: list[list[int]], grades: np.ndarray, steps: int = STEPS, d
     def by_score(tail: np.ndarray) -> np.ndarray:
         return tail[index, grades] + tail[index, grades + 1] - 1
 
-    start = by_score(tails(np.zeros(n)))
     seen = np.maximum(np.bincount(columns, minlength=BUCKETS), 1)
-    strength = np.abs(np.bincount(columns, start[rows], BUCKETS)) / np.sqrt(seen * max((start ** 2).mean(), 1e-9))
+    strength = np.zeros(BUCKETS)
+    for k in range(cuts):
+        surplus = np.bincount(columns, ((grades > k) - share[k])[rows], BUCKETS)
+        strength = np.maximum(strength, np.abs(surplus) / np.sqrt(seen * share[k] * (1 - share[k])))
     telling = np.argsort(-strength, kind="stable")[:MAX_FEATURES]
     telling = telling[strength[telling] >= SIGNIFICANT]
     place = np.full(BUCKETS, -1)
@@ -144,8 +146,8 @@ def grade_texts(docs: DataFrame, model: GradeModel, text: str = "text", ident: s
 
     @F.pandas_udf("expected_grade double, top_chance double")
     def grade(texts: pd.Series) -> pd.DataFrame:
-        tails = np.array([shared.value.tails(t) for t in texts]).reshape(len(texts), -1)
-        return pd.DataFrame({"expected_grade": tails.sum(1), "top_chance": tails[:, -1] if len(tails) else []})
+        tails = np.array([shared.value.tails(t) for t in texts]).reshape(-1, len(shared.value.thresholds))
+        return pd.DataFrame({"expected_grade": tails.sum(1), "top_chance": tails[:, -1]})
 
     return docs.select(F.col(ident).alias("doc_id"), grade(text).alias("g")).select(
         "doc_id", "g.*", (F.col("g.top_chance") >= KEEP_FROM).alias("kept"))
