@@ -1,12 +1,15 @@
 """Column rules on small hand-made rows: file types, shards, natural order,
 globs and numbering."""
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions.filetypes import classify_path
 from cohortspark.functions.natural import natural_key
 from cohortspark.functions.numbering import number_rows
 from cohortspark.functions.paths import ancestors, glob_regex, shard
+from cohortspark.operators.intervals import parse_bed
 
 
 def one_col(spark, values, ddl="v string"):
@@ -67,3 +70,32 @@ def test_number_rows_is_consecutive_per_group(spark):
         expect = sorted(zip(sorted((v for gg, v in rows if gg == g), reverse=True),
                             range(1, 1 + sum(1 for gg, _ in rows if gg == g))))
         assert got == expect
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_number_rows_keeps_every_row_of_many_partitions(spark, adaptive):
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    try:
+        n = 500_000
+        df = spark.range(n).select(F.xxhash64("id").alias("v"), F.repeat(F.lit("x"), (F.col("id") % 40).cast("int")).alias("p"))
+        out = number_rows(df.repartition(16), [], [F.col("v")], "n")
+        w = Window.partitionBy(F.floor(F.col("n") / 1000)).orderBy("n")
+        got = out.withColumn("up", F.coalesce(F.lag("v").over(w) < F.col("v"), F.lit(True))).agg(
+            F.count("*"), F.count_distinct("n"), F.min("n"), F.max("n"), F.count_distinct("v"), F.bool_and("up")).first()
+        assert tuple(got) == (n, n, 1, n, n, True)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+
+
+def test_position_beyond_64_bits_is_a_bad_line(spark):
+    rows = [(1, 1, "chr1\t" + "9" * 20 + "\t5"), (1, 2, "chr1\t1\t5"), (1, 3, "\t \t")]
+    df = spark.createDataFrame(rows, "resource_pk long, line_no int, line string")
+    assert [(r.line_no, r.reason) for r in parse_bed(df).orderBy("line_no").collect()] == [(1, "bad_start"), (2, None)]
+
+
+def test_fastq_read_is_a_part_of_the_name(spark):
+    want = {"/a/x_R1_001.fastq.gz": "FASTQ_R1", "/a/x.I2.fq": "FASTQ_I2", "/a/x_2.fq.gz": "FASTQ_R2", "/a/xR1.fq": None,
+            "/a/x_R1.txt.gz": "TXT", "/a/x.bam.gz": None, "/a/x.yml": "YAML", "/a/bam": None}
+    df = spark.createDataFrame([(k,) for k in want], "path string")
+    assert {r.path: r.t.file_type for r in df.select("path", classify_path(F.col("path")).alias("t")).collect()} == want

@@ -36,3 +36,15 @@ def test_work_outcome_all_combinations(spark):
                 assert r.r == r.status
             if want == "invalid":
                 assert r.r == "other_user"
+
+
+def test_member_on_both_sides_counts_once(spark, small_root):
+    from pyspark.sql import functions as F
+
+    from cohortspark.operators.validate import rule_table
+    from cohortspark.sources.catalog import Catalog
+    cat = Catalog(spark, small_root)
+    pk = cat.current("experiments").where(F.size("raw_data") == 0).agg(F.min("pk")).first()[0]
+    request = spark.createDataFrame([(1, 1, [pk], [pk])], "request_id long, application_pk long, targets array<long>, references array<long>")
+    row = rule_table(cat, request).first()
+    assert row.n_without == 1 and row.fails["pair"] and not row.fails["at_least_one_target_one_reference"]
