@@ -6,8 +6,10 @@ texts, and never an empty bin for short ones. Documents that agree on a whole ba
 of bins are candidates; links count only once confirmed on the full sets.
 
 Groups of copies can be large, so their pairs are never listed. Equal sets count as
-one document. In each bucket all others are compared with one leader, several times
-with other leaders; only members that are still apart then meet one by one.
+one document. In each bucket all others are compared with one leader, first the member
+with the smallest share of shingles of its own, then others. Only members that are
+still apart then meet one by one, and only where the shingles that no other document
+has leave enough for a link.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.llm.common import Remembered, deal_out, group_totals, materialise, read_table
@@ -27,7 +29,7 @@ WORDS = 5
 SIMILARITY = 75  # per cent of the union that two sets share
 BANDS, ROWS = 48, 5  # a pair at the threshold goes unseen with a chance of 2e-6
 BINS = BANDS * ROWS
-LEADERS = 3
+LEADERS = 2
 CACHED_WORDS = 200_000
 EMPTY = np.uint64(2 ** 64 - 1)
 
@@ -127,6 +129,20 @@ def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         .where(F.col("shared") * 100 >= (F.col("both") - F.col("shared")) * SIMILARITY).select("a", "b")
 
 
+def common_counts(sets: DataFrame) -> DataFrame:
+    """(id, common): how many items of each set some other set has too."""
+    own = sets.select("id", F.explode("items").alias("item")).groupBy("item").agg(F.min("id").alias("id"), F.count("*").alias("n")) \
+        .where("n = 1").groupBy("id").agg(F.count("*").alias("own"))
+    return sets.select("id", F.size("items").alias("n")).join(own, "id", "left") \
+        .select("id", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
+
+
+def may_link(n: str, common: str, m: str, other_common: str) -> Column:
+    """Whether sets of ``n`` and ``m`` items can be similar enough, sharing at most what is common."""
+    shared = F.least(common, other_common)
+    return shared * 100 >= (F.col(n) + F.col(m) - shared) * SIMILARITY
+
+
 def connect(groups: DataFrame, links: DataFrame) -> DataFrame:
     """Merge ``groups`` (id, component) along ``links`` (a, b) between components.
 
@@ -164,27 +180,34 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     bands = rows.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bands").join(first, "id", "left_semi") \
         .select("id", "n", F.explode("bands").alias("band"))
     shared = bands.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("band")
-    buckets = materialise(bands.join(shared, "band", "left_semi").distinct(), "buckets")
-    groups = materialise(buckets.select("id").distinct().withColumn("component", F.col("id")), "groups")
+    meetings = materialise(bands.join(shared, "band", "left_semi").distinct(), "meetings")
+    groups = materialise(meetings.select("id").distinct().withColumn("component", F.col("id")), "groups")
     sets = materialise(shingle_sets(docs.join(groups.select(F.col("id").alias("doc_id")), "doc_id", "left_semi"))
                        .dropDuplicates(["id"]), "sets")
+    # A member leaves a bucket where no partner of any size there could share enough with it.
+    smallest = meetings.groupBy("band").agg(F.min("n").alias("least"))
+    buckets = materialise(meetings.join(common_counts(sets), "id").join(smallest, "band")
+                          .withColumn("best", F.greatest("least", "common"))
+                          .where(may_link("n", "common", "best", "best")).drop("least", "best"), "buckets")
 
-    near_size = (F.least("n", "m") * 100 >= F.greatest("n", "m") * SIMILARITY)
     for turn in range(LEADERS + 1):
         now = buckets.join(groups, "id")
         if turn < LEADERS:
-            order = F.col("id") if turn == 0 else F.xxhash64("id", F.lit(turn))
-            leaders = now.groupBy("band").agg(F.min(F.struct(order.alias("o"), "id", "n", "component")).alias("l")) \
-                .select("band", F.col("l.id").alias("b"), F.col("l.n").alias("m"), F.col("l.component").alias("other"))
+            order = F.xxhash64("id", F.lit(turn)) if turn else 1 - F.col("common") / F.col("n")
+            leaders = now.groupBy("band").agg(F.min(F.struct(order.alias("o"), "id", "n", "common", "component")).alias("l")) \
+                .select("band", F.col("l.id").alias("b"), F.col("l.n").alias("m"), F.col("l.common").alias("other_common"),
+                        F.col("l.component").alias("other"))
             pairs = now.join(leaders, "band").where("component != other")
         else:  # whoever is still apart in a bucket: by component first, so joined members never meet
             apart = now.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
             now = materialise(now.join(apart.select("band"), "band", "left_semi"), "apart")
             parts = now.select("band", "component").distinct()
             meets = parts.join(parts.withColumnRenamed("component", "other"), "band").where("component < other")
-            others = now.select("band", F.col("component").alias("other"), F.col("id").alias("b"), F.col("n").alias("m"))
+            others = now.select("band", F.col("component").alias("other"), F.col("id").alias("b"), F.col("n").alias("m"),
+                                F.col("common").alias("other_common"))
             pairs = now.join(meets, ["band", "component"]).join(others, ["band", "other"])
-        pairs = pairs.where(near_size).select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
+        pairs = pairs.where(may_link("n", "common", "m", "other_common")) \
+            .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
         found = confirm(pairs, sets)
         names = [groups.select(F.col("id").alias(c), F.col("component").alias(f"{c}_")) for c in "ab"]
         links = found.join(names[0], "a").join(names[1], "b").select(F.col("a_").alias("a"), F.col("b_").alias("b"))
