@@ -3,8 +3,9 @@
 Lines at most ``EDITS`` edits apart are found without comparing all lines: cut a line
 into EDITS + 1 segments, and at least one segment survives the edits unchanged. So
 each line is indexed by its segments and looks for those of lines of its own or a
-slightly smaller length, at the few places where they can have moved to. Candidates
-are then checked by edit distance. Everything is DataFrame operations.
+slightly smaller length, at the few places where they can have moved to. Lines that
+share a segment but differ by a word are told apart by the parities of their letters;
+the other candidates are checked by edit distance. Everything is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -38,12 +39,27 @@ def _segments(line: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
+def _parities(line: Column) -> Column:
+    """64 bits: for each character code modulo 64, whether it stands there an odd number of times.
+
+    One edit flips at most two of them.
+    """
+    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"),
+                       lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c) % 64)))
+
+
 def near_lines(lines: DataFrame, edits: int = EDITS, min_length: int = MIN_LENGTH) -> DataFrame:
     """(a, b): ids of different lines of ``lines`` (id, line; both unique) within ``edits`` edits."""
-    keys = lines.where(F.length("line") >= min_length).select("id", F.explode(_segments(F.col("line"), edits)).alias("k")) \
-        .select("id", "k.*")
-    stored, sought = keys.where("own").select("key", F.col("id").alias("a")), keys.where("not own").select("key", F.col("id").alias("b"))
-    pairs = materialise(stored.join(sought, "key").where("a != b").select("a", "b").distinct(), "line-pairs")
+    return _near(lines.withColumn("parities", _parities(F.col("line"))), edits, min_length)
+
+
+def _near(lines: DataFrame, edits: int, min_length: int) -> DataFrame:
+    keys = lines.where(F.length("line") >= min_length) \
+        .select("id", "parities", F.explode(_segments(F.col("line"), edits)).alias("k")).select("id", "parities", "k.*")
+    stored = keys.where("own").select("key", F.col("id").alias("a"), F.col("parities").alias("p"))
+    sought = keys.where("not own").select("key", F.col("id").alias("b"), F.col("parities").alias("q"))
+    alike = F.bit_count(F.col("p").bitwiseXOR(F.col("q"))) <= 2 * edits
+    pairs = materialise(stored.join(sought, "key").where((F.col("a") != F.col("b")) & alike).select("a", "b").distinct(), "line-pairs")
     used = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     texts = materialise(lines.select("id", "line").join(used, "id", "left_semi"), "line-texts")
     return pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a") \
@@ -66,8 +82,9 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_length: int = MIN_LE
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")) \
         .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
     place = F.struct("doc_id", "line_no")
-    distinct = materialise(lines.groupBy("line").agg(F.min(place).alias("id"), F.count("*").alias("n")), "lines")
-    links = near_lines(distinct, edits, min_length)
+    distinct = materialise(lines.groupBy("line").agg(F.min(place).alias("id"), F.count("*").alias("n"))
+                           .withColumn("parities", _parities(F.col("line"))), "lines")
+    links = _near(distinct, edits, min_length)
     earlier = links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("near")).groupBy("id").agg(F.min("near").alias("near"))
     known = distinct.select("id", "n", fingerprint("line").alias("key")).join(earlier, "id", "left") \
         .where("n > 1 or near is not null").select("key", F.col("id").alias("first"), "near")
