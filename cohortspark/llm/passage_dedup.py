@@ -26,32 +26,46 @@ TRIGGER = 24  # bytes that a trigger's hash covers
 
 def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93) ^ (x >> np.uint64(29))
+    return (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
-def _window_hashes(data: bytes, size: int) -> np.ndarray:
-    """A 64-bit hash of the ``size`` bytes from each place on."""
-    count = len(data) - size + 1
-    words = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))  # the 8 bytes from each place on
-    out = np.zeros(count, np.uint64)
-    for at in [*range(0, size - 8, 8), size - 8]:
-        out = _mix(out * np.uint64(0x9E3779B97F4A7C15) + words[at:at + count])
-    return out
+def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
+    """The least of each ``width`` neighbours, by doubling the stretch that a value covers."""
+    size = 1
+    while 2 * size <= width:
+        x, size = np.minimum(x[:-size], x[size:]), 2 * size
+    return np.minimum(x[:len(x) - width + size], x[width - size:])
 
 
 class Phrases:
     """The parse of one text: phrase k holds the strings that start in first[k]..last[k]."""
 
     def __init__(self, data: bytes):
-        self.strings = _window_hashes(data, LENGTH)
-        hashes = _window_hashes(data, TRIGGER)
+        self.words = _mix(np.ndarray((len(data) - 7,), "<u8", data, strides=(1,)))  # the 8 bytes from each place on
         reach = LENGTH - TRIGGER + 1
-        trigger = np.lib.stride_tricks.sliding_window_view(hashes, reach).argmin(1) + np.arange(len(self.strings))
-        self.first = np.flatnonzero(np.diff(trigger, prepend=-1))
-        self.last = np.append(self.first[1:], len(trigger)) - 1
-        self.triggers = hashes[trigger[self.first]].view(np.int64)
-        ends = self.strings[self.first] * np.uint64(3) + self.strings[self.last] * np.uint64(5)
-        self.contents = _mix(ends + (self.last - self.first).astype(np.uint64)).view(np.int64)
+        least = _sliding_min(self._hashes(slice(0, len(data) - TRIGGER + 1), TRIGGER), reach)
+        bounds = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1, [len(least)]])
+        long = np.flatnonzero(np.diff(bounds) > reach)  # text that repeats itself: cut, as a phrase's ends must overlap
+        if len(long):
+            bounds = np.sort(np.concatenate([bounds, *(np.arange(bounds[k] + reach, bounds[k + 1], reach) for k in long)]))
+        self.first, self.last = bounds[:-1], bounds[1:] - 1
+        self.triggers = least[self.first].view(np.int64)
+
+    def _hashes(self, places: np.ndarray | slice, size: int) -> np.ndarray:
+        total, factor = np.uint64(0), 0x9E3779B97F4A7C15
+        for at in [*range(0, size - 8, 8), size - 8]:
+            total = total + self.words[at:][places] * np.uint64(factor)
+            factor = factor * 0x9E3779B97F4A7C15 % 2 ** 64
+        return total
+
+    def strings(self, places: np.ndarray) -> np.ndarray:
+        """Hashes of the strings of ``LENGTH`` bytes that start at ``places``."""
+        return _mix(self._hashes(places, LENGTH)).view(np.int64)
+
+    def contents(self) -> np.ndarray:
+        """A hash of each phrase's text: its first and last string cover it all."""
+        ends = self.strings(self.first).view(np.uint64) * np.uint64(3) + self.strings(self.last).view(np.uint64) * np.uint64(5)
+        return _mix(ends + (self.last - self.first).astype(np.uint64)).view(np.int64)
 
 
 def _per_text(make: Callable[[pa.RecordBatch, int, bytes], tuple], names: list[str]) -> Callable:
@@ -68,7 +82,7 @@ def _per_text(make: Callable[[pa.RecordBatch, int, bytes], tuple], names: list[s
 
 def _parse(batch: pa.RecordBatch, row: int, data: bytes) -> tuple:
     p = Phrases(data)
-    return batch.column("doc_id")[row].as_py(), p.triggers, p.contents, np.arange(len(p.first), dtype=np.int32)
+    return batch.column("doc_id")[row].as_py(), p.triggers, p.contents(), np.arange(len(p.first), dtype=np.int32)
 
 
 def _strings(batch: pa.RecordBatch, row: int, data: bytes) -> tuple:
@@ -76,7 +90,7 @@ def _strings(batch: pa.RecordBatch, row: int, data: bytes) -> tuple:
     wanted = np.array(batch.column("unsure")[row].as_py(), np.int64)
     wanted = wanted[wanted < len(p.first)]
     places = np.concatenate([np.arange(p.first[k], p.last[k] + 1) for k in wanted] or [np.zeros(0, np.int64)])
-    return batch.column("doc_id")[row].as_py(), p.strings[places].view(np.int64), places.astype(np.int32)
+    return batch.column("doc_id")[row].as_py(), p.strings(places), places.astype(np.int32)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +131,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     same, alike = Window.partitionBy("trigger", "content"), Window.partitionBy("trigger")
     judged = parse.withColumn("earliest", F.min("doc_id").over(same)).select(
         "doc_id", "phrase", (F.col("earliest") < F.col("doc_id")).alias("repeated"),
-        (F.min("content").over(alike) < F.max("content").over(alike)).alias("differ"))
+        ((F.min("content").over(alike) < F.max("content").over(alike))
+         & (F.min("doc_id").over(alike) < F.max("doc_id").over(alike))).alias("differ"))
     marks = materialise(judged.where("repeated or differ").groupBy("doc_id").agg(
         F.collect_set(F.when(F.col("repeated"), F.col("phrase"))).alias("known"),
         F.collect_set(F.when(~F.col("repeated"), F.col("phrase"))).alias("unsure")), "phrases")
