@@ -19,11 +19,11 @@ EDITS = 2
 MIN_LENGTH = 24  # shorter lines count as repeated only when equal
 
 
-def _segments(line: Column, edits: int) -> Column:
-    """The keys under which a line is stored (own) and looked up (not own)."""
-    parts, length = edits + 1, F.length(line)
+def _segments(line: Column, length: Column, edits: int, own: bool) -> Column:
+    """The keys under which a line of ``length`` characters is stored (own) or looked up."""
+    parts = edits + 1
     keys = []
-    for shorter in range(edits + 1):
+    for shorter in range(1 if own else edits + 1):
         other = length - shorter  # length of the line looked for
         base, longer = F.floor(other / parts).cast("int"), (other % parts).cast("int")
         for k in range(parts):  # the last ``longer`` segments have one character more
@@ -31,11 +31,8 @@ def _segments(line: Column, edits: int) -> Column:
             size = base + F.when(parts - longer <= k, 1).otherwise(0)
             start = base * k + extra + 1
             low, high = max(-k, shorter - (edits - k)), min(k, shorter + (edits - k))
-            for shift in range(low, high + 1):
-                key = F.xxhash64(other, F.lit(k), F.substring(line, start + shift, size))
-                if not shorter and not shift:
-                    keys.append(F.struct(key.alias("key"), F.lit(True).alias("own")))
-                keys.append(F.struct(key.alias("key"), F.lit(False).alias("own")))
+            for shift in [0] if own else range(low, high + 1):
+                keys.append(F.xxhash64(other, F.lit(k), F.substring(line, start + shift, size)))
     return F.array(*keys)
 
 
@@ -50,14 +47,18 @@ def _parities(line: Column) -> Column:
 
 def near_lines(lines: DataFrame, edits: int = EDITS, min_length: int = MIN_LENGTH) -> DataFrame:
     """(a, b): ids of different lines of ``lines`` (id, line; both unique) within ``edits`` edits."""
-    return _near(lines.withColumn("parities", _parities(F.col("line"))), edits, min_length)
+    return _near(_described(lines), edits, min_length)
+
+
+def _described(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("length", F.length("line")).withColumn("parities", _parities(F.col("line")))
 
 
 def _near(lines: DataFrame, edits: int, min_length: int) -> DataFrame:
-    keys = lines.where(F.length("line") >= min_length) \
-        .select("id", "parities", F.explode(_segments(F.col("line"), edits)).alias("k")).select("id", "parities", "k.*")
-    stored = keys.where("own").select("key", F.col("id").alias("a"), F.col("parities").alias("p"))
-    sought = keys.where("not own").select("key", F.col("id").alias("b"), F.col("parities").alias("q"))
+    long = lines.where(F.col("length") >= min_length)
+    stored, sought = (long.select(F.explode(_segments(F.col("line"), F.col("length"), edits, own)).alias("key"),
+                                  F.col("id").alias(ident), F.col("parities").alias(bits))
+                      for own, ident, bits in ((True, "a", "p"), (False, "b", "q")))
     alike = F.bit_count(F.col("p").bitwiseXOR(F.col("q"))) <= 2 * edits
     pairs = materialise(stored.join(sought, "key").where((F.col("a") != F.col("b")) & alike).select("a", "b").distinct(), "line-pairs")
     used = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
@@ -82,8 +83,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_length: int = MIN_LE
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")) \
         .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
     place = F.struct("doc_id", "line_no")
-    distinct = materialise(lines.groupBy("line").agg(F.min(place).alias("id"), F.count("*").alias("n"))
-                           .withColumn("parities", _parities(F.col("line"))), "lines")
+    distinct = materialise(_described(lines.groupBy("line").agg(F.min(place).alias("id"), F.count("*").alias("n"))), "lines")
     links = _near(distinct, edits, min_length)
     earlier = links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("near")).groupBy("id").agg(F.min("near").alias("near"))
     known = distinct.select("id", "n", fingerprint("line").alias("key")).join(earlier, "id", "left") \
