@@ -7,9 +7,8 @@ of bins are candidates; links count only once confirmed on the full sets.
 
 Groups of copies can be large, so their pairs are never listed. Equal sets count as
 one document. In each bucket all others are compared with one leader, first the member
-with the smallest share of shingles of its own, then others. Only members that are
-still apart then meet one by one, and only where the shingles that no other document
-has leave enough for a link.
+with the smallest share of shingles of its own, then others. Members still apart after
+that meet only over their rarest shingles, of which two similar sets must share one.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortspark.llm.common import Remembered, deal_out, group_totals, materialise, read_table
@@ -143,6 +142,24 @@ def may_link(n: str, common: str, m: str, other_common: str) -> Column:
     return shared * 100 >= (F.col(n) + F.col(m) - shared) * SIMILARITY
 
 
+def rare_pairs(apart: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b): members of ``apart`` (id, component) in different components that may be similar enough.
+
+    Each set is put in order, items that fewest of the sets hold first. Similar sets then
+    share an item early on, with enough items after the first shared one in either.
+    """
+    items = apart.join(sets, "id").select("id", "component", F.size("items").alias("n"), F.explode("items").alias("item"))
+    holders = items.groupBy("item").agg(F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high"))
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("holders", "item"))
+    rare = materialise(items.join(holders, "item").withColumn("rest", F.col("n") - rank + 1)
+                       .where((F.col("rest") * 100 >= F.col("n") * SIMILARITY) & (F.col("low") < F.col("high")))
+                       .select("item", "id", "component", "n", "rest"), "rare-items")
+    others = rare.select("item", F.col("id").alias("b"), F.col("component").alias("other"), F.col("n").alias("m"),
+                         F.col("rest").alias("other_rest"))
+    return rare.join(others, "item").where((F.col("component") < F.col("other")) & may_link("n", "rest", "m", "other_rest")) \
+        .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
+
+
 def connect(groups: DataFrame, links: DataFrame) -> DataFrame:
     """Merge ``groups`` (id, component) along ``links`` (a, b) between components.
 
@@ -197,17 +214,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             leaders = now.groupBy("band").agg(F.min(F.struct(order.alias("o"), "id", "n", "common", "component")).alias("l")) \
                 .select("band", F.col("l.id").alias("b"), F.col("l.n").alias("m"), F.col("l.common").alias("other_common"),
                         F.col("l.component").alias("other"))
-            pairs = now.join(leaders, "band").where("component != other")
-        else:  # whoever is still apart in a bucket: by component first, so joined members never meet
+            pairs = now.join(leaders, "band").where("component != other").where(may_link("n", "common", "m", "other_common")) \
+                .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
+        else:
             apart = now.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-            now = materialise(now.join(apart.select("band"), "band", "left_semi"), "apart")
-            parts = now.select("band", "component").distinct()
-            meets = parts.join(parts.withColumnRenamed("component", "other"), "band").where("component < other")
-            others = now.select("band", F.col("component").alias("other"), F.col("id").alias("b"), F.col("n").alias("m"),
-                                F.col("common").alias("other_common"))
-            pairs = now.join(meets, ["band", "component"]).join(others, ["band", "other"])
-        pairs = pairs.where(may_link("n", "common", "m", "other_common")) \
-            .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
+            pairs = rare_pairs(now.join(apart, "band", "left_semi").select("id", "component").distinct(), sets)
         found = confirm(pairs, sets)
         names = [groups.select(F.col("id").alias(c), F.col("component").alias(f"{c}_")) for c in "ab"]
         links = found.join(names[0], "a").join(names[1], "b").select(F.col("a_").alias("a"), F.col("b_").alias("b"))
