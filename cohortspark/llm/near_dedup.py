@@ -29,7 +29,7 @@ SIMILARITY = 75  # per cent of the union that two sets share
 BANDS, ROWS = 48, 5  # a pair at the threshold goes unseen with a chance of 2e-6
 BINS = BANDS * ROWS
 LEADERS = 2
-CACHED_WORDS = 200_000
+CACHED_WORDS = 50_000
 EMPTY = np.uint64(2 ** 64 - 1)
 
 _hashes = Remembered(xxhash.xxh3_64_intdigest, CACHED_WORDS)

@@ -25,7 +25,7 @@ CAPACITY = 1024
 END_ID = 2
 GROUP_ROWS = 20_000
 ROUNDS = 4
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 
 # How the byte-level vocabulary splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

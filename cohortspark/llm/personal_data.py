@@ -42,6 +42,7 @@ FEATURES = 1 << 13
 TRAIN_DOCS = 20_000
 TRAIN_NODES = 40_000
 SURE = 0.9
+TEXTS_AT_ONCE = 128  # messages between words take about 1 KB a word
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -213,6 +214,10 @@ def train_field(docs: DataFrame, text: str = "text", ident: str = "doc_id", trai
 
 def find_spans(texts: list[str], field: Field | None) -> list[tuple[list[Span], list[Span]]]:
     """For each text the pattern spans, and those the field adds outside them."""
+    return [spans for at in range(0, len(texts), TEXTS_AT_ONCE) for spans in _label(texts[at:at + TEXTS_AT_ONCE], field)]
+
+
+def _label(texts: list[str], field: Field | None) -> list[tuple[list[Span], list[Span]]]:
     found: list[tuple[list[Span], list[Span]]] = [(pattern_spans(t) if MARK.search(t) else [], []) for t in texts]
     g = build_nodes(texts) if field else None
     if not g or not g.owner:
