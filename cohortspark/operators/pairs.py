@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortspark.operators.common import not_true
 from cohortspark.sources.catalog import Catalog
 
 WHITESPACE_EDGES = r"^[ \t\r]+|[ \t\r]+$"
@@ -39,3 +40,25 @@ def resolve_pairs(parsed: DataFrame, experiments: DataFrame) -> DataFrame:
 
 def resolved_pairs(cat: Catalog) -> DataFrame:
     return resolve_pairs(read_pairs(cat.raw("pair_sheets")), cat.current("experiments"))
+
+
+def propose_pairs(cat: Catalog, assembly: str = "HGA1", application_pk: int = 6) -> DataFrame:
+    """Aligned human DNA tumours the application was never run on, each with
+    the lowest fitting normal of its individual: same technique, aligned to
+    the same assembly. Normals are summed up per individual and technique
+    first, so tumours and normals of one individual never meet pair by pair."""
+    people = cat.current("individuals").where(F.col("species") == "HUMAN").select(F.col("pk").alias("individual_pk"))
+    samples = cat.current("samples").select(F.col("pk").alias("sample_pk"), "individual_pk", "category").join(people, "individual_pk")
+    e = cat.current("experiments").where(F.col("technique.category") == "DNA").select(
+        "pk", "sample_pk", F.col("technique.pk").alias("technique_pk"),
+        (~not_true(F.exists("bam_files", lambda b: b["assembly"] == assembly))).alias("aligned")).join(samples, "sample_pk")
+    called = cat.current("analyses").where(F.col("application_pk") == application_pk).select(F.explode("targets").alias("pk"))
+    tumours = e.where((F.col("category") == "TUMOR") & F.col("aligned")).join(called, "pk", "left_anti")
+    normals = e.where(F.col("category") == "NORMAL")
+    usable = normals.where("aligned").groupBy("individual_pk", "technique_pk").agg(
+        F.min("pk").alias("reference_pk"), F.count("*").alias("n_usable"))
+    owners = normals.select("individual_pk").distinct().withColumn("_normal", F.lit(True))
+    j = tumours.join(usable, ["individual_pk", "technique_pk"], "left").join(owners, "individual_pk", "left")
+    reason = F.when(F.col("_normal").isNull(), "no_normal").when(F.col("reference_pk").isNull(), "no_usable")
+    return j.select(F.col("pk").alias("target_pk"), "reference_pk", F.coalesce("n_usable", F.lit(0)).alias("n_usable"),
+                    reason.alias("reason"))

@@ -57,15 +57,19 @@ def contained(cand_t, cand_r, t, r):
 def candidates(requests: DataFrame, analyses: DataFrame, upstream_apps: list[int], result_key: str) -> DataFrame:
     """Every (request, candidate) whose application is allowed and whose
     member sets fit in the request's. The join key is the request's first
-    target against each distinct target of the candidate."""
+    target against each distinct target of the candidate. The key
+    ``storage_url`` means the candidate's own directory, not a result."""
     req = requests.select("request_id", first_target(F.col("targets")).alias("e"),
                           as_set(F.col("targets")).alias("T"), as_set(F.col("references")).alias("R")) \
         .where(F.col("e").isNotNull())
-    m = json_object(F.col("results"))
+    if result_key == "storage_url":
+        value, has_key = F.col("storage_url"), F.col("storage_url").isNotNull()
+    else:
+        m = json_object(F.col("results"))
+        value, has_key = F.try_element_at(m, F.lit(result_key)), F.coalesce(F.map_contains_key(m, F.lit(result_key)), F.lit(False))
     cands = analyses.where(F.col("application_pk").isin(*upstream_apps)).select(
         F.col("pk").alias("candidate_pk"), F.col("status").alias("candidate_status"),
-        F.coalesce(F.map_contains_key(m, F.lit(result_key)), F.lit(False)).alias("has_key"),
-        F.try_element_at(m, F.lit(result_key)).alias("value"),
+        has_key.alias("has_key"), value.alias("value"),
         as_set(F.col("targets")).alias("cT"), as_set(F.col("references")).alias("cR"),
         F.explode(F.array_distinct("targets")).alias("e"))
     j = req.join(cands, "e")
@@ -180,3 +184,44 @@ def resolve_dependencies(cat: Catalog, application_pks=(6, 7)) -> DataFrame:
         part = assemble_inputs(requests, resolve(cat, requests, pk, apps=apps), apps[pk])
         out = part if out is None else out.unionByName(part)
     return out.select(F.col("request_id").alias("request_pk"), "inputs", "upstream", "error")
+
+
+def derived_results(cat: Catalog, source: str = "ALIGN_DNA", derived: str = "CALL_SNV") -> DataFrame:
+    """Analyses of ``derived`` applications built on each analysis of
+    ``source`` ones and run on its first target, with their directory; a run
+    that has not succeeded gives ``bad_status`` instead."""
+    apps = application_specs(cat)
+    a = cat.current("analyses")
+
+    def of(name: str) -> DataFrame:
+        return a.where(F.col("application_pk").isin(*[pk for pk, app in apps.items() if app["name"] == name]))
+
+    made = of(source).select(F.col("pk").alias("alignment_pk"), first_target(F.col("targets")).alias("e"))
+    runs = of(derived).select(F.col("pk").alias("analysis_pk"), "status", "storage_url", "targets",
+                              F.explode(F.array_distinct("upstream")).alias("alignment_pk"))
+    ok = F.coalesce(F.col("status") == "SUCCEEDED", F.lit(False))
+    return made.join(runs, "alignment_pk").where(F.array_contains("targets", F.col("e"))).select(
+        "alignment_pk", "analysis_pk", F.when(ok, F.col("storage_url")).alias("storage_url"),
+        F.when(~ok, "bad_status").alias("error"))
+
+
+def reanalysis_plan(cat: Catalog) -> DataFrame:
+    """Whether each succeeded analysis still rests on the upstream analyses
+    it would use today: current, replaced by a newer run of the same request,
+    to redo, or blocked when an upstream can't be resolved."""
+    apps = application_specs(cat)
+    a = cat.current("analyses").withColumn("_t", as_set(F.col("targets"))).withColumn("_r", as_set(F.col("references")))
+    newer = a.select("application_pk", "_t", "_r", F.explode("upstream").alias("expected_pk")).distinct().withColumn("_again", F.lit(True))
+    subjects = a.where((F.col("status") == "SUCCEEDED") & (F.size("_t") > 0)).withColumnRenamed("pk", "request_id")
+    found = cat.spark.createDataFrame([], RESOLVED_SCHEMA)
+    for pk, app in apps.items():
+        linked = {i for i, dep in enumerate(app["dependencies"] or []) if dep["linked"]}
+        if linked:
+            found = found.unionByName(resolve(cat, subjects.where(F.col("application_pk") == pk), pk, linked, apps))
+    expected = F.when(F.col("error").isNull(), F.col("upstream_pk"))
+    j = found.select("request_id", "input_name", expected.alias("expected_pk")) \
+        .join(subjects.select("request_id", "application_pk", "_t", "_r", "upstream"), "request_id") \
+        .join(newer, ["application_pk", "_t", "_r", "expected_pk"], "left")
+    state = (F.when(F.col("expected_pk").isNull(), "blocked").when(F.array_contains("upstream", F.col("expected_pk")), "current")
+             .when(F.col("_again"), "replaced").otherwise("redo"))
+    return j.select(F.col("request_id").alias("analysis_pk"), "input_name", "expected_pk", state.alias("state"))

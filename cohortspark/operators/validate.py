@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.functions.jsonfields import json_variant_object, variant_truthy
-from cohortspark.operators.common import as_set, empty_long_array
+from cohortspark.operators.common import as_set, empty_long_array, not_true
 from cohortspark.operators.pairs import resolved_pairs
 from cohortspark.operators.storage import latest_resources
 from cohortspark.sources.catalog import Catalog
@@ -224,6 +224,19 @@ def check_beds(cat: Catalog) -> DataFrame:
     return failures(cat, ["beds"]).select("analysis_pk", "rule", F.col("n_bad_bed").cast("long").alias("n_bad"))
 
 
+def check_unmatched(cat: Catalog, source: str = "BLOOD") -> DataFrame:
+    """Pairs for unmatched calling: the members must come from different
+    individuals and the reference from the given source material. Gives the
+    first rule each resolved pair line breaks, null when it passes."""
+    s = cat.current("samples").select(F.col("pk").alias("sample_pk"), "individual_pk", "source")
+    e = cat.current("experiments").select("pk", "sample_pk").join(s, "sample_pk")
+    t = e.select(F.col("pk").alias("target_pk"), F.col("individual_pk").alias("_t"))
+    r = e.select(F.col("pk").alias("reference_pk"), F.col("individual_pk").alias("_r"), "source")
+    j = resolved_pairs(cat).where(F.col("error").isNull()).join(t, "target_pk", "left").join(r, "reference_pk", "left")
+    rule = F.when(not_true(F.col("_t") != F.col("_r")), "individuals").when(not_true(F.col("source") == source), "source")
+    return j.select("sheet_id", "line_no", rule.alias("rule"))
+
+
 def cohort_violations(cat: Catalog) -> DataFrame:
     """Every analysis re-validated against its application's rules in order:
     the first rule it breaks and how many it breaks."""

@@ -134,3 +134,7 @@ def merge_inputs(spark: SparkSession, root: str) -> DataFrame:
     p = merge.merge_inputs(cat, "project").selectExpr("'project' AS level", "*")
     i = merge.merge_inputs(cat, "individual").selectExpr("'individual' AS level", "*")
     return p.unionByName(i)
+
+
+def manual_merge(spark: SparkSession, root: str) -> DataFrame:
+    return merge.manual_merge(Catalog(spark, root))

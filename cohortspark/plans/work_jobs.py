@@ -125,3 +125,19 @@ def check_bams(spark: SparkSession, root: str) -> DataFrame:
 
 def check_beds(spark: SparkSession, root: str) -> DataFrame:
     return validate.check_beds(Catalog(spark, root))
+
+
+def check_unmatched(spark: SparkSession, root: str) -> DataFrame:
+    return validate.check_unmatched(Catalog(spark, root))
+
+
+def propose_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return pairs.propose_pairs(Catalog(spark, root))
+
+
+def derived_results(spark: SparkSession, root: str) -> DataFrame:
+    return results.derived_results(Catalog(spark, root))
+
+
+def reanalysis_plan(spark: SparkSession, root: str) -> DataFrame:
+    return results.reanalysis_plan(Catalog(spark, root))

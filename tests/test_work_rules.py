@@ -48,3 +48,24 @@ def test_member_on_both_sides_counts_once(spark, small_root):
     request = spark.createDataFrame([(1, 1, [pk], [pk])], "request_id long, application_pk long, targets array<long>, references array<long>")
     row = rule_table(cat, request).first()
     assert row.n_without == 1 and row.fails["pair"] and not row.fails["at_least_one_target_one_reference"]
+
+
+def test_reanalysis_states(spark, small_root):
+    from cohortspark.operators import results
+    from cohortspark.sources.catalog import Catalog
+    cat = Catalog(spark, small_root)
+    rows = {r.pk: r for r in cat.current("analyses").select("pk", "application_pk", "status", "targets", "references", "upstream").collect()}
+
+    def request(r):
+        return r.application_pk, frozenset(r.targets or []), frozenset(r.references or [])
+    runs = {(request(r), up) for r in rows.values() for up in r.upstream or []}
+    plan = results.reanalysis_plan(cat).collect()
+    assert len(plan) == len({(p.analysis_pk, p.input_name) for p in plan}) > 0
+    for p in plan:
+        r = rows[p.analysis_pk]
+        want = ("blocked" if p.expected_pk is None else "current" if p.expected_pk in (r.upstream or [])
+                else "replaced" if (request(r), p.expected_pk) in runs else "redo")
+        assert r.status == "SUCCEEDED" and p.state == want
+    today = {r.request_pk: r for r in results.single_result(cat).collect()}
+    assert all(p.expected_pk == (None if today[p.analysis_pk].error else today[p.analysis_pk].upstream_pk)
+               for p in plan if rows[p.analysis_pk].application_pk == 6 and p.input_name == results.application_specs(cat)[6].dependencies[0].input_name)
