@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import filecmp
 import os
 import shutil
 import uuid
@@ -24,7 +25,7 @@ def _transfer(batches, mode: str, commit: bool):
             try:
                 if os.path.lexists(dst):
                     same = (mode == "link" and os.path.islink(dst) and os.readlink(dst) == src) or (
-                        mode == "copy" and os.path.isfile(src) and os.path.getsize(dst) == os.path.getsize(src))
+                        mode == "copy" and os.path.isfile(src) and os.path.isfile(dst) and filecmp.cmp(src, dst, shallow=False))
                     out.append((src, dst, mode, "exists" if same else "conflict", None))
                     continue
                 if not os.path.exists(src):
@@ -52,7 +53,8 @@ def transfer_files(rows: DataFrame, mode: str = "copy", commit: bool = False, ta
     """Copy or link each (source_path, destination) into managed storage,
     only when committing; one outcome row per file. A copy goes to a
     temporary name and is renamed, so a retried task never leaves half a
-    file; an existing identical destination is reported, not redone. Sources
+    file; an existing destination with the same
+    content is reported, not redone. Sources
     are never removed (a move is a copy plus a clean-up the owner decides)."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")

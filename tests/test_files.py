@@ -103,3 +103,13 @@ def test_annotations_by_base_name_then_hook(spark):
     ann = spark.createDataFrame([("S_L001_R1.fastq.gz", '{"kit":"K1"}')], "base_name string, annotations string")
     got = {r.file_url: r.file_data for r in extensions.annotate_files(files, ann, extensions.lane_hook).collect()}
     assert got == {"/d/S_L001_R1.fastq.gz": '{"kit":"K1","lane":"L001"}', "/d/other.bam": "{}"}
+
+
+def test_an_equally_long_destination_is_a_conflict(spark, tmp_path):
+    from cohortspark.operators.transfer import transfer_files
+    for name, content in (("a", "one"), ("b", "two"), ("c", "one")):
+        (tmp_path / name).write_text(content)
+    rows = spark.createDataFrame([(f"{tmp_path}/a", f"{tmp_path}/b"), (f"{tmp_path}/a", f"{tmp_path}/c")],
+                                 "source_path string, destination string")
+    got = {r.destination[-1]: r.outcome for r in transfer_files(rows, commit=True, tasks=1).collect()}
+    assert got == {"b": "conflict", "c": "exists"} and (tmp_path / "b").read_text() == "two"
