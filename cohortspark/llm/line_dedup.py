@@ -1,11 +1,17 @@
 """Repeated and nearly repeated lines across a corpus.
 
-Lines at most ``EDITS`` edits apart are found without comparing all lines: cut a line
-into EDITS + 1 segments, and at least one segment survives the edits unchanged. So
-each line is indexed by its segments and looks for those of lines of its own or a
-slightly smaller length, at the few places where they can have moved to. Lines that
-share a segment but differ by a word are told apart by the parities of their letters;
-the other candidates are checked by edit distance. Everything is DataFrame operations.
+Two lines are near copies if few edits lead from one to the other, more for longer
+lines (``BANDS``), or if they have the same number of words and differ in one.
+
+Lines at most e edits apart are found without comparing all lines: cut a line into
+e + 1 segments, and at least one segment survives the edits unchanged. So each line
+is indexed by its segments and looks for those of lines of its own or a slightly
+smaller length, at the few places where they can have moved to. Lines that share a
+segment but differ by more are told apart by the parities of their letters; the
+other candidates are checked by edit distance.
+
+Lines that differ in one word, however long, are equal once the word at that place is
+left out, so they are grouped by what is left. Everything is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -13,26 +19,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.llm.common import materialise, read_table
+from cohortspark.llm.common import let, materialise, read_table
 
-EDITS = 2
-MIN_LENGTH = 24  # shorter lines count as repeated only when equal
+# (length, edits): how many edits a line of at least that length may be away from a longer one.
+# One edit replaces a line of one character as a whole, so that has no near copies.
+BANDS = ((2, 1), (24, 2), (96, 3), (192, 4), (384, 5), (768, 6), (1536, 7))
+MIN_WORDS = 10  # lines of fewer words that differ in one are near copies only by their edits
 
 
-def _segments(line: Column, length: Column, edits: int, own: bool) -> Column:
-    """The keys under which a line of ``length`` characters is stored (own) or looked up."""
-    parts = edits + 1
+def _segments(line: Column, length: Column, edits: int, low: int, own: bool) -> Column:
+    """The keys under which a line of ``length`` characters is stored (own) or looked up; some may be null.
+
+    Lines of similar length form a group and have segments of one size. Some segment k
+    is unchanged with at most k edits before it and at most edits - k after it, so those
+    of the first half are placed from the start of the line and the others from its end:
+    then they move least, whatever the length of the other line.
+    """
+    width = 1 if edits == 1 else 4 * edits  # at least edits, so a line looks into two groups at most
+    group = F.floor(length / width).cast("int")
+    shorter = F.floor((length - edits) / width).cast("int")
     keys = []
-    for shorter in range(1 if own else edits + 1):
-        other = length - shorter  # length of the line looked for
-        base, longer = F.floor(other / parts).cast("int"), (other % parts).cast("int")
-        for k in range(parts):  # the last ``longer`` segments have one character more
-            extra = F.greatest(F.lit(0), F.lit(k) - (parts - longer))
-            size = base + F.when(parts - longer <= k, 1).otherwise(0)
-            start = base * k + extra + 1
-            low, high = max(-k, shorter - (edits - k)), min(k, shorter + (edits - k))
-            for shift in [0] if own else range(low, high + 1):
-                keys.append(F.xxhash64(other, F.lit(k), F.substring(line, start + shift, size)))
+    for g in [group] if own else [group, F.when(shorter < group, shorter)]:
+        size = F.floor(F.greatest(g * width, F.lit(low)) / (edits + 1)).cast("int")
+        for k in range(edits + 1):
+            after = edits - k
+            start = size * k + 1 if k <= after else length - size * (after + 1) + 1
+            reach = 0 if own else min(k, after)
+            for shift in range(-reach, reach + 1):
+                keys.append(F.when(g.isNotNull(), F.xxhash64(F.lit(edits), g, F.lit(k), F.substring(line, start + shift, size))))
     return F.array(*keys)
 
 
@@ -45,35 +59,73 @@ def _parities(line: Column) -> Column:
                        lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c) % 64)))
 
 
-def near_lines(lines: DataFrame, edits: int = EDITS, min_length: int = MIN_LENGTH) -> DataFrame:
-    """(a, b): ids of different lines of ``lines`` (id, line; both unique) within ``edits`` edits."""
-    return _near(_described(lines), edits, min_length)
+def near_lines(lines: DataFrame, edits: int | None = None, min_length: int = 2) -> DataFrame:
+    """(a, b): ids of different lines of ``lines`` (id, line; both unique) within ``edits`` edits.
+
+    Without ``edits``, the length of the shorter line decides (``BANDS``).
+    """
+    return _near(_described(lines), BANDS if edits is None else ((min_length, edits),))
 
 
 def _described(lines: DataFrame) -> DataFrame:
     return lines.withColumn("length", F.length("line")).withColumn("parities", _parities(F.col("line")))
 
 
-def _near(lines: DataFrame, edits: int, min_length: int) -> DataFrame:
-    long = lines.where(F.col("length") >= min_length)
-    stored, sought = (long.select(F.explode(_segments(F.col("line"), F.col("length"), edits, own)).alias("key"),
-                                  F.col("id").alias(ident), F.col("parities").alias(bits))
-                      for own, ident, bits in ((True, "a", "p"), (False, "b", "q")))
-    alike = F.bit_count(F.col("p").bitwiseXOR(F.col("q"))) <= 2 * edits
-    pairs = materialise(stored.join(sought, "key").where((F.col("a") != F.col("b")) & alike).select("a", "b").distinct(), "line-pairs")
-    used = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+def _near(lines: DataFrame, bands: tuple[tuple[int, int], ...]) -> DataFrame:
+    stored = sought = None
+    for at, (low, edits) in enumerate(bands):
+        own, other = lines.where(F.col("length") >= low), lines.where(F.col("length") >= low)
+        if at + 1 < len(bands):
+            high = bands[at + 1][0]
+            own, other = own.where(F.col("length") < high), other.where(F.col("length") < high + edits)
+        line, length = F.col("line"), F.col("length")
+        own = own.select(F.explode(_segments(line, length, edits, low, True)).alias("key"), F.col("id").alias("a"),
+                         F.col("parities").alias("p"), length.alias("short"), F.lit(edits).alias("edits"))
+        other = other.select(F.explode(_segments(line, length, edits, low, False)).alias("key"), F.col("id").alias("b"),
+                             F.col("parities").alias("q"), length.alias("long"))
+        stored, sought = (own, other) if stored is None else (stored.union(own), sought.union(other))
+    alike = (F.col("long") - F.col("short")).between(0, F.col("edits")) & (
+        F.bit_count(F.col("p").bitwiseXOR(F.col("q"))) <= 2 * F.col("edits"))
+    pairs = materialise(stored.join(sought, "key").where((F.col("a") != F.col("b")) & alike).select("a", "b", "edits").distinct(),
+                        "line-pairs")
+    # Few ids in a written table are broadcast, so the texts of all lines needn't be shuffled.
+    used = materialise(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "line-ids")
     texts = materialise(lines.select("id", "line").join(used, "id", "left_semi"), "line-texts")
     return pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x")), "a") \
         .join(texts.select(F.col("id").alias("b"), F.col("line").alias("y")), "b") \
-        .where(F.levenshtein("x", "y", edits) >= 0).select("a", "b")
+        .where(F.levenshtein("x", "y", max(e for _, e in bands)).between(0, F.col("edits"))).select("a", "b")
+
+
+def one_word_apart(lines: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """(id, near): for lines that differ from others in one word, the least id among those and their own.
+
+    Such lines share their first or their second half, so only lines that do are
+    looked at word by word.
+    """
+    split = lines.select("id", F.split("line", " ").alias("words")).withColumn("n", F.size("words")).where(F.col("n") >= min_words)
+    half = F.floor(F.col("n") / 2).cast("int")
+    halves = split.select("id", F.explode(F.array(
+        F.xxhash64(F.lit(0), "n", F.slice("words", F.lit(1), half)),
+        F.xxhash64(F.lit(1), "n", F.slice("words", half + 1, F.col("n") - half)))).alias("half"))
+    common = halves.groupBy("half").agg(F.count("*").alias("_n")).where("_n > 1")
+    alike = split.join(materialise(halves.join(common, "half", "left_semi").select("id").distinct(), "line-ids"), "id", "left_semi")
+
+    def without_each(codes: Column) -> Column:
+        whole = F.aggregate(codes, F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y))
+        return let(whole, lambda all_codes: F.transform(codes, lambda code: all_codes.bitwiseXOR(code)))
+
+    rests = materialise(alike.select("id", "n", F.posexplode(let(
+        F.transform("words", lambda word, place: F.xxhash64(word, place)), without_each)).alias("place", "rest")), "line-rests")
+    groups = rests.groupBy("n", "place", "rest").agg(F.min("id").alias("near"), F.count("*").alias("_n")).where("_n > 1")
+    return rests.join(groups, ["n", "place", "rest"]).select("id", "near")
 
 
-def repeated_lines(docs: DataFrame, edits: int = EDITS, min_length: int = MIN_LENGTH) -> DataFrame:
+def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id, n_lines, n_repeated, n_near, dropped_lines for every document.
 
     Lines are split at newlines; those without a word don't count. A line is repeated if
-    an equal one stands earlier (smaller doc_id, then line number), else near if one
-    within ``edits`` edits does. dropped_lines numbers both kinds, from 0. A null or
+    an equal one stands earlier (smaller doc_id, then line number), else near if a near
+    copy does. dropped_lines numbers both kinds, from 0. A null or
     empty text has no lines. Rows with a null doc_id are left out; rows that share a
     doc_id are counted together.
     """
@@ -84,8 +136,8 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_length: int = MIN_LE
         .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
     place = F.struct("doc_id", "line_no")
     distinct = materialise(_described(lines.groupBy("line").agg(F.min(place).alias("id"), F.count("*").alias("n"))), "lines")
-    links = _near(distinct, edits, min_length)
-    earlier = links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("near")).groupBy("id").agg(F.min("near").alias("near"))
+    links = _near(distinct, BANDS).select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("near"))
+    earlier = links.union(one_word_apart(distinct).where("near < id")).groupBy("id").agg(F.min("near").alias("near"))
     known = distinct.select("id", "n", fingerprint("line").alias("key")).join(earlier, "id", "left") \
         .where("n > 1 or near is not null").select("key", F.col("id").alias("first"), "near")
     judged = lines.select("doc_id", "line_no", fingerprint("line").alias("key")).join(known, "key", "left")

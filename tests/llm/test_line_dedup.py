@@ -1,6 +1,6 @@
 import random
 
-from cohortspark.llm.line_dedup import near_lines, repeated_lines
+from cohortspark.llm.line_dedup import BANDS, near_lines, repeated_lines
 
 
 def edit_distance(a, b):
@@ -37,3 +37,30 @@ def test_repeated_lines_and_odd_rows(spark):
     got = {r.doc_id: tuple(r)[1:] for r in repeated_lines(docs).collect()}
     assert got == {1: (2, 0, 0, []), 2: (3, 2, 1, [0, 2, 3]), 3: (0, 0, 0, []), 4: (0, 0, 0, []), 5: (1, 0, 0, [])}
     assert repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_one_changed_word_and_short_lines(spark):
+    words = "made up words of a line that is long enough to hold one replacement".split()
+    changed = [*words[:6], "incomprehensibilities", *words[7:]]
+    twice = ["other", *changed[1:]]
+    texts = [" ".join(words), " ".join(changed), " ".join(twice), "All rights reserved.", "All rights reserved", "a", "b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in repeated_lines(docs).collect() if r.n_near} == {1, 2, 4}
+
+
+def test_allowed_edits_grow_with_length(spark):
+    rng = random.Random(8)
+    rows = []
+    for length in (3, 22, 23, 24, 94, 96, 191, 193, 400):
+        base = [rng.choice("abcdefgh ") for _ in range(length)]
+        for edits in range(8):  # made-up lines, damaged on purpose
+            chars = list(base)
+            for at in rng.sample(range(length), min(edits, length)):
+                chars[at] = rng.choice(["", "X", chars[at] + "Y"])
+            rows.append("".join(chars))
+    rows = list(enumerate(sorted(set(rows) - {""})))
+    allowed = {i: max((e for low, e in BANDS if len(a) >= low), default=0) for i, a in rows}
+    want = {(i, j) for i, a in rows for j, b in rows if i < j and abs(len(a) - len(b)) < 8
+            and edit_distance(a, b) <= (allowed[i] if len(a) <= len(b) else allowed[j])}
+    got = {tuple(sorted(r)) for r in near_lines(spark.createDataFrame(rows, "id int, line string")).collect()}
+    assert got == want and want
