@@ -8,6 +8,8 @@ possible; the others pool their partly filled sequences and pack them anew.
 from __future__ import annotations
 
 import base64
+import functools
+import json
 import os
 import re
 import zlib
@@ -51,9 +53,21 @@ def word_ids(rank_file: str) -> Remembered:
     return _words[rank_file]
 
 
+@functools.cache
+def added_tokens(rank_file: str) -> tuple[re.Pattern | None, dict[str, bytes]]:
+    """Markup with ids of its own, such as <|endoftext|>, from the JSON file beside the ranks."""
+    with open(os.path.splitext(rank_file)[0] + ".json", encoding="utf-8") as file:
+        ids = {t["content"]: array("I", [t["id"]]).tobytes() for t in json.load(file)["added_tokens"]}
+    longest_first = sorted(ids, key=len, reverse=True)
+    return re.compile(f"({'|'.join(map(re.escape, longest_first))})") if ids else None, ids
+
+
 def token_ids(text: str | None, rank_file: str) -> bytes:
-    """The ids of a text; a null text has none. Markup such as <|endoftext|> is plain text."""
-    return b"".join(map(word_ids(rank_file).__getitem__, STRETCH.findall(text or "")))
+    """The ids of a text; a null text has none. The text between markup is encoded on its own."""
+    words, (markup, ids) = word_ids(rank_file), added_tokens(rank_file)
+    parts = markup.split(text or "") if markup else [text or ""]  # every second one is markup
+    return b"".join(ids[part] if k % 2 else b"".join(map(words.__getitem__, STRETCH.findall(part)))
+                    for k, part in enumerate(parts))
 
 
 def cut_documents(docs: DataFrame, rank_file: str, capacity: int = CAPACITY) -> DataFrame:

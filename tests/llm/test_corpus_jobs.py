@@ -95,7 +95,8 @@ def test_sequences_hold_every_piece_once(docs, texts):
     exact = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
     ranks = f"{TOKENIZERS}/byte_bpe_50k.tiktoken"
     odd = "it's  a\n\n test　of  odd \t spaces 12,3 \x1c end "
-    for t in [odd, *texts.values()]:
+    marked = "one  <|endoftext|>  two<|endoftext|><|endoftext|>\n<|endoftext| >"  # made up
+    for t in [odd, marked, *texts.values()]:
         assert np.frombuffer(packing.token_ids(t, ranks), "<u4").tolist() == exact.encode(t or "", add_special_tokens=False).ids
     rows = packing.pack(packing.cut_documents(docs, ranks, 64), 64, group_rows=40).toPandas()
     lengths = rows.groupby("doc_id").length.sum()
