@@ -27,6 +27,13 @@ SCHEMAS = {
         "pk BIGINT, model STRING, owner STRING, data_id STRING, url STRING, description STRING, registered TIMESTAMP"
     ),
     "interval_lines": "resource_pk BIGINT, line_no INT, line STRING",
+    "manifests": (
+        "pk BIGINT, path STRING, filter_field STRING, filter_value STRING, submitted_by STRING, "
+        "submitted TIMESTAMP, text STRING"
+    ),
+    "file_annotations": (
+        "pk BIGINT, file_name STRING, annotations STRING, submitted_by STRING, submitted TIMESTAMP"
+    ),
     "individuals": (
         "pk BIGINT, system_id STRING, identifier STRING, species STRING, gender STRING, birth_year INT, "
         "center STRING, " + ENTITY_TAIL

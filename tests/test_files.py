@@ -79,6 +79,20 @@ def test_manifest_checks(spark):
     assert got[("m4", None)] == "bad_manifest"
 
 
+def test_manifests_choose_experiments_by_identifier(spark):
+    exps = spark.createDataFrame([(1, "E1", "OAK-1"), (2, "E2", "OAK-2"), (3, "E3", "OAK-2")],
+                                 "pk long, system_id string, identifier string").selectExpr(
+        "*", "string(null) storage_url", "array() raw_data", "array() bam_files")
+    inv = spark.createDataFrame([("/l/a_R1.fastq.gz", "file", "me")], "path string, kind string, owner string")
+    m = spark.createDataFrame([(k, f, v, '"/l/a_R1.fastq.gz": {}') for k, f, v in (
+        (1, "identifier", "OAK-1"), (2, "system_id", "E1"), (3, "identifier", "OAK-2"), (4, "identifier", "E1"))],
+        "manifest_id long, filter_field string, filter_value string, text string")
+    got = {r.manifest_id: (r.experiment_pk, r.error, r.manifest_ok) for r in
+           manifests.import_manifests(m, exps, inv, user="me").collect()}
+    assert got == {1: (1, None, True), 2: (1, "experiment_has_data", False), 3: (None, "ambiguous_experiment", False),
+                   4: (None, "experiment_not_found", False)}
+
+
 def test_inspectors_disagreeing_is_an_error(spark):
     paths = spark.createDataFrame([("/a_R1_001.fastq.gz",), ("/a.bam.bai",), ("/a.bam",), ("/a.xyz",)], "path string")
     got = {r.path: (r.file_type, r.error) for r in extensions.inspect_files(
