@@ -19,7 +19,7 @@ from cohortspark.operators.common import empty_long_array
 from cohortspark.operators.results import application_specs, json_text
 from cohortspark.operators.validate import rule_table
 from cohortspark.operators.work import classify_work
-from cohortspark.sources.catalog import Catalog
+from cohortspark.sources.catalog import Catalog, latest_per_key
 
 RESULT_SCHEMA = "analysis_pk long, result_key string, value string, status string, error string"
 
@@ -192,13 +192,22 @@ def raw_files_handler(inventory: DataFrame) -> Callable[[DataFrame], DataFrame]:
 def annotate_files(files: DataFrame, annotations: DataFrame,
                    hook: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Annotations joined by base name (``{}`` when none), then an optional
-    hook Column function of (file_url, annotations JSON) giving new JSON."""
+    hook Column function of (file_url, annotations JSON) giving new JSON.
+    Annotations that are no JSON object count as none, with the error
+    ``bad_annotations``."""
     base = F.substring_index("file_url", "/", -1)
     j = files.withColumn("base_name", base).join(annotations, "base_name", "left")
-    ann = F.coalesce(F.col("annotations"), F.lit("{}"))
+    is_object = F.json_object_keys("annotations").isNotNull()
+    ann = F.when(is_object, F.col("annotations")).otherwise("{}")
     if hook is not None:
         ann = hook(F.col("file_url"), ann)
-    return j.select("experiment_pk", "file_url", "file_type", ann.alias("file_data"))
+    return j.select("experiment_pk", "file_url", "file_type", ann.alias("file_data"),
+                    F.when(F.col("annotations").isNotNull() & ~is_object, "bad_annotations").alias("error"))
+
+
+def latest_annotations(submitted: DataFrame) -> DataFrame:
+    """(base_name, annotations): of each file name the row with the largest pk."""
+    return latest_per_key(submitted, "file_name", "pk").select(F.col("file_name").alias("base_name"), "annotations")
 
 
 def lane_hook(file_url: Column, annotations: Column) -> Column:

@@ -119,6 +119,15 @@ def test_annotations_by_base_name_then_hook(spark):
     assert got == {"/d/S_L001_R1.fastq.gz": '{"kit":"K1","lane":"L001"}', "/d/other.bam": "{}"}
 
 
+def test_latest_annotations_win_and_broken_ones_are_reported(spark):
+    files = spark.createDataFrame([(1, f"/d/{n}", "BAM") for n in "abcd"], "experiment_pk long, file_url string, file_type string")
+    sent = spark.createDataFrame([(2, "a", '{"k":"new"}'), (1, "a", '{"k":"old"}'), (3, "b", "[1]"), (4, "c", "{broken")],  # made up
+                                 "pk long, file_name string, annotations string")
+    got = {r.file_url[-1]: (r.file_data, r.error) for r in
+           extensions.annotate_files(files, extensions.latest_annotations(sent), extensions.lane_hook).collect()}
+    assert got == {"a": ('{"k":"new"}', None), "b": ("{}", "bad_annotations"), "c": ("{}", "bad_annotations"), "d": ("{}", None)}
+
+
 def test_an_equally_long_destination_is_a_conflict(spark, tmp_path):
     from cohortspark.operators.transfer import transfer_files
     for name, content in (("a", "one"), ("b", "two"), ("c", "one")):
