@@ -1,8 +1,8 @@
 """Personal data in free text: fixed patterns, and a skip-chain random field beside them.
 
 Patterns find well-formed e-mail addresses, IP addresses, card and phone numbers.
-The field labels the words around digits and @ signs: each word by its look and
-its neighbours, and words that repeat or resemble each other in a document pull
+The field labels the words around digits, @, = and : signs and names of credentials,
+and their repeats: each word by its look and its neighbours, and words that repeat or resemble each other in a document pull
 one another to the same label. It finds what the patterns miss, such as a phone
 number repeated without its country code, or a password.
 """
@@ -33,16 +33,18 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-# Examples of credentials to learn from; the field labels others by their look.
-SECRET = re.compile(r"""(?:password|token|secret|api_key)[\x20]?=[\x20]?"?[^\s"]{8,}"?|AKIA[0-9A-Z]{16}""")
+# Known credentials, also to learn from; the field labels others by their look.
+SECRET = re.compile(r"""(?:password|token|secret|api_key)[\x20]?=[\x20]?"?([^\s"]{8,})"?|(AKIA[0-9A-Z]{16})""")
+# Where a credential may stand near.
+CUE = re.compile(r"[=:]|passw|passphrase|pwd|secret|token|credential|(?:api|access)[_-]?key", re.IGNORECASE)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-REACH = 2  # words taken on either side of one with a digit or @
+REACH = 2  # words taken on either side of one with a digit, @ or cue
 FEATURES = 1 << 13
 TRAIN_DOCS = 20_000
 TRAIN_NODES = 40_000
 SURE = 0.9
-TEXTS_AT_ONCE = 128  # messages between words take about 1 KB a word
+TEXTS_AT_ONCE = 64  # messages between words take about 1 KB a word
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -82,6 +84,11 @@ def _shape(word: str) -> str:
     return re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", lambda m: f"0{min(len(m[0]), 9)}", word))[:24]
 
 
+def _value(word: str) -> str:
+    """The letters and digits after the first = or :, or of the whole word."""
+    return re.sub(r"\W", "", re.split("[=:]", word.lower(), maxsplit=1)[-1])
+
+
 @dataclass
 class Nodes:
     """Words of some texts as nodes of one graph."""
@@ -94,16 +101,24 @@ class Nodes:
 
 
 def build_nodes(texts: list[str]) -> Nodes:
-    """Nodes for words near a digit or @, linked to the next word and to their next likeness."""
+    """Nodes for words near a digit, @ or cue, linked to the next word and to their next likeness.
+
+    Every repeat of a word near a cue is a node too.
+    """
     g = Nodes([], [], [], [], [])
     for t, text in enumerate(texts):
-        if not MARK.search(text):
+        if not MARK.search(text) and not CUE.search(text):
             continue
         words = [m.span() for m in WORD.finditer(text)]
         marked = [k for k, (a, b) in enumerate(words) if MARK.search(text, a, b)]
-        wanted = sorted({j for k in marked for j in range(max(0, k - REACH), min(len(words), k + REACH + 1))})
+        cues = [k for k, (a, b) in enumerate(words) if CUE.search(text, a, b)]
+        near, beside = ({j for k in some for j in range(max(0, k - REACH), min(len(words), k + REACH + 1))} for some in (marked, cues))
+        values = [_value(text[a:b]) for a, b in words] if beside else []
+        sought = {values[k] for k in beside} - {""}
+        repeats = {k for k, value in enumerate(values) if value in sought}
+        wanted = sorted(near | beside | repeats)
         seen: dict[str, int] = {}
-        marked_set, previous = set(marked), -2
+        linked, previous = repeats.union(marked), -2
         for k in wanted:
             word = text[slice(*words[k])]
             before = text[slice(*words[k - 1])] if k else ""
@@ -117,15 +132,23 @@ def build_nodes(texts: list[str]) -> Nodes:
             if previous == k - 1:
                 g.chain.append((node - 1, node))
             previous = k
-            if k in marked_set:  # the same characters, or the same last seven digits
+            if k in linked:  # the same characters, or the same last seven digits
                 digits = re.sub("[^0-9]", "", word)
-                for likeness in {re.sub(r"\W", "", word.lower()), digits[-7:] if len(digits) >= 7 else ""} - {""}:
+                for likeness in {re.sub(r"\W", "", word.lower()), _value(word), digits[-7:] if len(digits) >= 7 else ""} - {""}:
                     if likeness in seen and seen[likeness] != node:
                         g.skip.append((seen[likeness], node))
                     seen[likeness] = node
     return g
 
 
+def known_secrets(g: Nodes, texts: list[str]) -> list[int]:
+    """Nodes that hold a known credential, and the repeats of it."""
+    spans = [[m.span(m.lastindex) for m in SECRET.finditer(text)] for text in texts]
+    values = [{_value(text[a:b]) for a, b in some} - {""} for text, some in zip(texts, spans)]
+    return [node for node, (t, (start, end)) in enumerate(zip(g.owner, g.spans)) if spans[t] and (
+        any(a < end and start < b for a, b in spans[t]) or _value(texts[t][start:end]) in values[t])]
+
+
 @dataclass
 class Field:
     """Weights of the random field: by feature, for neighbours, and for like words."""
@@ -134,9 +157,10 @@ class Field:
     chain: np.ndarray
     skip: np.ndarray
 
-    def probabilities(self, g: Nodes, rounds: int = 10) -> np.ndarray:
-        """Label probabilities of each node by loopy belief propagation."""
+    def probabilities(self, g: Nodes, secrets: list[int], rounds: int = 10) -> np.ndarray:
+        """Label probabilities of each node by loopy belief propagation; ``secrets`` are known to be some."""
         own = self.look[np.array(g.features)].sum(1)
+        own[secrets, KINDS.index("secret")] += 50
         edges = np.array(g.chain + g.skip, dtype=np.int64).reshape(-1, 2)
         weight = np.concatenate([np.broadcast_to(w, (n, LABELS, LABELS)) for w, n in (
             (self.chain, len(g.chain)), (self.skip, len(g.skip)))])
@@ -181,7 +205,7 @@ def fit_field(features: np.ndarray, labels: np.ndarray, chain: np.ndarray, skip:
 def train_field(docs: DataFrame, text: str = "text", ident: str = "doc_id", train_docs: int = TRAIN_DOCS) -> Field | None:
     """Learn from what the patterns find in at most ``train_docs`` documents.
 
-    Documents are chosen by a hash of their id. None if they hold no digits or @.
+    Documents are chosen by a hash of their id. None if they hold no digits, @ or cues.
     """
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,8 +213,9 @@ def train_field(docs: DataFrame, text: str = "text", ident: str = "doc_id", trai
                 source = value.as_py() or ""
                 g = build_nodes([source])
                 if g.owner:
-                    known = pattern_spans(source) + [(m.start(), 4, m.end()) for m in SECRET.finditer(source)]
-                    labels = [next((k for a, k, b in known if a < end and start < b), LABELS - 1) for start, end in g.spans]
+                    known, secrets = pattern_spans(source), set(known_secrets(g, [source]))
+                    labels = [next((k for a, k, b in known if a < end and start < b), 4 if node in secrets else LABELS - 1)
+                              for node, (start, end) in enumerate(g.spans)]
                     yield pa.record_batch([pa.array([x], pa.list_(pa.int32())) for x in (
                         sum(g.features, []), labels, [i for e in g.chain for i in e], [i for e in g.skip for i in e])],
                         names=["features", "labels", "chain", "skip"])
@@ -222,7 +247,8 @@ def _label(texts: list[str], field: Field | None) -> list[tuple[list[Span], list
     g = build_nodes(texts) if field else None
     if not g or not g.owner:
         return found
-    chance = field.probabilities(g)
+    chance = field.probabilities(g, known_secrets(g, texts))
+    adjacent = set(g.chain)
     labels = np.where(chance.max(1) >= SURE, chance.argmax(1), LABELS - 1).tolist()
     open_at = -2
     for node, (t, kind, (start, end)) in enumerate(zip(g.owner, labels, g.spans)):
@@ -230,7 +256,7 @@ def _label(texts: list[str], field: Field | None) -> list[tuple[list[Span], list
             continue
         added, word = found[t][1], texts[t][start:end]
         start, end = start + len(word) - len(word.lstrip("\"'(,;")), end - len(word) + len(word.rstrip("\"'),;."))
-        if open_at == node - 1 and added and added[-1][1] == kind and labels[node - 1] == kind:
+        if open_at == node - 1 and (node - 1, node) in adjacent and added and added[-1][1] == kind and labels[node - 1] == kind:
             added[-1] = (added[-1][0], kind, end)
         elif start < end:
             added.append((start, kind, end))

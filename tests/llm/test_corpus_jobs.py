@@ -137,6 +137,10 @@ def test_personal_data_is_found_and_redacted(docs):
     clean = docs.select("doc_id", personal_data.redacted("text", field).alias("text"))
     assert not [r for r in clean.collect() if r.text and "@" in r.text]
     assert clean.where("text is null").count() == 1
+    # A made-up credential without digits, and its repeat.
+    text = 'Set password = "correcthorsebattery" first. Then the others all typed correcthorsebattery once more.'
+    (_, added), = personal_data.find_spans([text], field)
+    assert [(k, text[a:b]) for a, k, b in added] == [(4, "correcthorsebattery")] * 2
 
 
 def test_grades_on_held_out_texts(spark):
