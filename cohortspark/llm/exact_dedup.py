@@ -46,15 +46,15 @@ def add_documents(docs: DataFrame, index: str, text: str = "text", ident: str =
     spark = docs.sparkSession
     rows = materialise(deal_out(docs.select(F.col(ident).cast("long").alias("doc_id"),
                                             text_digest(F.col(text)).alias("digest")), "doc_id"), "digests")
-    known = materialise(spark.table(index).join(rows.select("digest").distinct(), "digest", "left_semi"), "known")
     new = rows.groupBy("digest").agg(F.max("doc_id").alias("doc_id")) \
         .join(spark.table(index).hint("merge"), "digest", "left_anti")
     buckets = int(spark.sql(f"DESCRIBE EXTENDED {index}").where("col_name = 'Num Buckets'").first()["data_type"])
     new.repartition(buckets, "digest").write.insertInto(index)
 
-    totals = group_totals(rows, "digest", "doc_id").join(
-        known.select("digest", F.col("doc_id").alias("_known"), F.lit(True).alias("_old")), "digest", "left")
-    keep = F.when(F.col("_old"), F.col("_known")).otherwise(F.col("greatest"))
+    # The index now holds every text of the batch, and its document never changes.
+    indexed = spark.table(index).select("digest", F.col("doc_id").alias("_indexed"))
+    totals = group_totals(rows, "digest", "doc_id").join(indexed.hint("merge"), "digest")
+    keep = F.col("_indexed")
     return rows.join(totals, ["digest", "_salt"]).select(
         "doc_id", keep.alias("keep_id"), F.col("members").alias("group_size"),
         F.col("doc_id").eqNullSafe(keep).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))

@@ -50,6 +50,9 @@ def test_exact_copies_and_a_second_batch(spark, docs, texts):
     index = exact_dedup.new_index(spark)
     assert {k: tuple(r)[1:] for k, r in by_id(exact_dedup.add_documents(docs, index)).items()} == want
     assert spark.table(index).count() == len(groups)
+    other = exact_dedup.new_index(spark)
+    verdicts = exact_dedup.add_documents(docs, other)
+    assert set(spark.table(other).inputFiles()) <= set(verdicts.inputFiles())  # the index decides
     again = by_id(exact_dedup.add_documents(docs.selectExpr("doc_id + 1000 as doc_id", "text"), index))
     assert {k - 1000: r.keep_id for k, r in again.items()} == {i: w[0] for i, w in want.items()}
     assert spark.table(index).count() == len(groups) and not any(r.kept for r in again.values())
