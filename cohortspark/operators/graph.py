@@ -39,9 +39,20 @@ def reach(edges: DataFrame, start: DataFrame) -> DataFrame:
         depth += 1
         step = frontier.join(edges.select(F.col("pk").alias("x"), F.col("up").alias("src")), "src") \
             .select(F.col("x").alias("src"), "dst").distinct()
-        new = _cut(step.join(seen, ["src", "dst"], "left_anti").select("src", "dst", F.lit(depth).alias("depth")))
-        seen = _cut(seen.unionByName(new))
-        frontier = new
+        frontier = _cut(step.join(seen, ["src", "dst"], "left_anti").select("src", "dst", F.lit(depth).alias("depth")))
+        seen = seen.unionByName(frontier)  # only the new pairs are written
+    return seen
+
+
+def reachable(edges: DataFrame, start: DataFrame) -> DataFrame:
+    """Every ``node`` that a chain of edges (src, dst) of any length leads to from ``start``
+    (node), those of ``start`` included. Cycles do no harm."""
+    edges = _cut(edges.select("src", "dst"))
+    seen = new = _cut(start.select("node").distinct())
+    while not new.isEmpty():
+        step = edges.join(new.withColumnRenamed("node", "src"), "src", "left_semi").select(F.col("dst").alias("node")).distinct()
+        new = _cut(step.join(seen, "node", "left_anti"))
+        seen = seen.unionByName(new)
     return seen
 
 

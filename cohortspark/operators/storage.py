@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortspark.functions.jsonfields import json_object
 from cohortspark.functions.paths import ancestors_nonempty, base_name, glob_regex, glob_regex_literal, shard, storage_dir
 from cohortspark.operators.intake import distinct_files
 from cohortspark.sources.catalog import Catalog
@@ -52,12 +53,13 @@ def storage_usage(cat: Catalog) -> DataFrame:
 
 
 def orphan_storage(cat: Catalog) -> DataFrame:
-    """Storage directories that no current record owns, with their bytes."""
+    """Storage directories that no current record owns, with their bytes.
+    ``pk`` is null for a folder whose number is too large for a key."""
     inv = cat.raw("file_inventory")
     pattern = r"^/data/(experiments|analyses)/[0-9]{2}/[0-9]{2}/([0-9]+)$"
     dirs = inv.where((F.col("kind") == "dir") & F.col("path").rlike(pattern)).select(
         "path", F.regexp_extract("path", pattern, 1).alias("endpoint"),
-        F.regexp_extract("path", pattern, 2).cast("decimal(38,0)").cast("long").alias("pk")).dropDuplicates(["path"])
+        F.regexp_extract("path", pattern, 2).try_cast("long").alias("pk")).dropDuplicates(["path"])
     owned = record_dirs(cat).select("endpoint", F.col("storage_url").alias("path"))
     orphans = dirs.join(owned, ["endpoint", "path"], "left_anti")
     totals = directory_totals(inv)
@@ -246,3 +248,37 @@ def resolve_references(cat: Catalog, data_id: str = "genome_fasta") -> DataFrame
         .select(F.col("owner").alias("assembly"), "url")
     j = names.join(F.broadcast(res), "assembly", "left")
     return j.select("assembly", "url", F.when(F.col("url").isNull(), "missing").alias("error"))
+
+
+RECLAIMABLE = ["failed", "leftover", "orphan"]
+
+
+def stored_files(cat: Catalog) -> DataFrame:
+    """Every file in analysis storage with its owner, size and class. It belongs to the
+    analysis with the longest directory above it (then the lowest key). First that fits:
+    in_use (raw data, an alignment or a result), orphan (no analysis), failed, leftover
+    (of a succeeded analysis) or active."""
+    files = distinct_files(cat.raw("file_inventory")).where(F.col("path").startswith("/data/analyses/")).select("path", "owner", "size")
+    a, e = cat.current("analyses"), cat.current("experiments")
+    dirs = a.where("storage_url != ''").select(F.col("storage_url").alias("dir"), "pk", "status")
+    above = files.select("path", F.explode(ancestors_nonempty(F.col("path"))).alias("dir"))
+    owners = above.join(dirs, "dir").groupBy("path").agg(
+        F.min(F.struct((-F.length("dir")).alias("length"), "pk", "status")).alias("analysis"))
+    results = a.where("status = 'SUCCEEDED'").select(F.explode(json_object(F.col("results"))).alias("key", "path")).select("path")
+    used = e.select(F.explode("raw_data.file_url").alias("path")).union(e.select(F.explode("bam_files.url"))).union(results) \
+        .where(F.col("path").startswith("/data/analyses/")).distinct().withColumn("used", F.lit(True))
+    status = F.col("analysis.status")
+    group = (F.when(F.col("used"), "in_use").when(F.col("analysis").isNull(), "orphan")
+             .when(status.isin("FAILED", "REJECTED"), "failed").when(status == "SUCCEEDED", "leftover").otherwise("active"))
+    return files.join(owners, "path", "left").join(used, "path", "left").select("path", "owner", "size", group.alias("class"))
+
+
+def storage_reclaim(cat: Catalog) -> DataFrame:
+    """Files and bytes of each owner by class; every file counts once."""
+    return stored_files(cat).groupBy("owner", "class").agg(
+        F.count("*").alias("n_files"), F.sum(F.coalesce("size", F.lit(0))).alias("bytes"))
+
+
+def write_reclaim_list(files: DataFrame, out_dir: str) -> None:
+    """The files of ``stored_files`` that could be freed."""
+    files.where(F.col("class").isin(RECLAIMABLE)).write.mode("overwrite").partitionBy("class").parquet(out_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortspark.operators import intake, lookups, pairs, storage
+from cohortspark.operators import consent, intake, lookups, pairs, panels, patterns, storage
 from cohortspark.sources.catalog import Catalog
 
 
@@ -179,3 +179,28 @@ def resolve_beds(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_references(spark: SparkSession, root: str) -> DataFrame:
     return storage.resolve_references(Catalog(spark, root))
+
+
+def consent_withdrawal(spark: SparkSession, root: str) -> DataFrame:
+    """What to delete or stop using after individuals withdrew consent."""
+    return consent.consent_withdrawal(Catalog(spark, root))
+
+
+def project_release(spark: SparkSession, root: str) -> DataFrame:
+    """Every file that a project's data release contains, checked on disk."""
+    return consent.project_release(Catalog(spark, root))
+
+
+def storage_reclaim(spark: SparkSession, root: str) -> DataFrame:
+    """How much analysis storage each owner uses and could free."""
+    return storage.storage_reclaim(Catalog(spark, root))
+
+
+def panel_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Whether calls from two capture panels can be compared: the bases both cover."""
+    return panels.panel_overlap(Catalog(spark, root))
+
+
+def check_output_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """Whether succeeded analyses left the outputs that their applications declare."""
+    return patterns.check_output_patterns(Catalog(spark, root))

@@ -106,8 +106,25 @@ def scan_files(spark: SparkSession, roots: list[str], skip_root: str | None = No
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
+def read_records(spark: SparkSession, paths: list[str] | str, entity: str,
+                 timestamp_format: str = TIMESTAMP_FORMAT) -> DataFrame:
+    """(text, record, damaged) of every line: the JSON record with the entity's declared
+    schema, and whether the line is no such record."""
+    record = F.from_json("value", f"{SCHEMAS[entity]}, _damaged STRING",
+                         {"timestampFormat": timestamp_format, "columnNameOfCorruptRecord": "_damaged"})
+    lines = spark.read.text(paths).where(F.btrim("value", F.lit(" \t\r")) != "").select(F.col("value").alias("text"), record.alias("record"))
+    return lines.select("text", F.col("record").dropFields("_damaged").alias("record"),
+                        (F.col("record").isNull() | F.col("record._damaged").isNotNull()).alias("damaged"))
+
+
 def scan_entities(spark: SparkSession, paths: list[str] | str, entity: str,
                   timestamp_format: str = TIMESTAMP_FORMAT) -> DataFrame:
-    """Exported pages of JSON records (one record per line) read with the
-    entity's declared schema; nested records stay structs and lists."""
-    return spark.read.schema(SCHEMAS[entity]).option("timestampFormat", timestamp_format).json(paths)
+    """Exported JSON records, one a line; nested records stay structs and lists. Damaged
+    lines are left out; ``damaged_lines`` lists them."""
+    return read_records(spark, paths, entity, timestamp_format).where("not damaged").select("record.*")
+
+
+def damaged_lines(spark: SparkSession, paths: list[str] | str, entity: str,
+                  timestamp_format: str = TIMESTAMP_FORMAT) -> DataFrame:
+    """The text of every line that is no record of the entity."""
+    return read_records(spark, paths, entity, timestamp_format).where("damaged").select("text")
