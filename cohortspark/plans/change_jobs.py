@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortspark.operators import changes, events, graph, intervals, merge
+from cohortspark.operators import changes, events, graph, group_merge, intervals, merge
 from cohortspark.sources.catalog import Catalog
 
 
@@ -61,11 +61,13 @@ def merge_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_projects(spark: SparkSession, root: str) -> DataFrame:
-    return merge.merge_groups(Catalog(spark, root), "project")
+    """The results of every project that is ready, summed up into its merge analysis."""
+    return group_merge.merge_groups(Catalog(spark, root), "project", group_merge.ResultSummary())
 
 
 def merge_individuals(spark: SparkSession, root: str) -> DataFrame:
-    return merge.merge_groups(Catalog(spark, root), "individual")
+    """As ``merge_projects``, for individuals."""
+    return group_merge.merge_groups(Catalog(spark, root), "individual", group_merge.ResultSummary())
 
 
 def project_analysts(spark: SparkSession, root: str) -> DataFrame:
