@@ -5,21 +5,23 @@ of text ends. Only these longest windows are counted. A phrase of any length beg
 many windows as it has occurrences, so one ROLLUP over the window's columns gives the
 counts of all shorter phrases.
 
-Most windows occur once and would only fill the shuffle. A first pass counts neighbours
-in hashed slots; a window is cut short before a pair whose slot stays below the
-threshold, since no frequent phrase can hold it. The slots only spare work: whatever
-they let through is counted exactly.
+Most windows occur once and would only fill the shuffle. So earlier passes count
+hashes: of words, of pairs of frequent words, then of triples of frequent pairs. A window
+is cut short where it would hold one below the threshold, since no frequent phrase can.
+Hashes only spare work: whatever they let through is counted exactly.
 """
 
 from __future__ import annotations
 
 import string
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,9 +31,9 @@ LONGEST = 4
 MIN_COUNT = 30
 INSIDE_PERCENT = 80  # a phrase goes if a longer one around it has at least this share of its occurrences
 PER_LANGUAGE = 2000
-SLOT_BITS = 24
-BITMAP_BITS = 8 * 4096  # of Spark's bitmap functions
-PART_BYTES = 1 << 22
+FILTER_BITS = 1 << 26
+BITMAP_BYTES = 4096  # of Spark's bitmap functions
+PART_BYTES, PART_HASHES = 1 << 22, 1 << 22
 BREAK = b"."
 # Capitals in lower case; every sign that ends a piece of text becomes the same one.
 _FOLD = bytes.maketrans(string.ascii_uppercase.encode() + b".,;:!?\n\x0b\x0c\r",
@@ -62,61 +64,98 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
         yield lang, b" . ".join(texts)
 
 
-def _coded(lang: str, text: bytes) -> tuple[np.ndarray, np.ndarray, int, np.ndarray]:
-    """Codes of the words and of three breaks at the end, the words, the break's code, and each pair's slot."""
-    codes, words = pd.factorize(np.array(text.split() + [BREAK] * (LONGEST - 1), dtype=object))
-    hashes = np.array([zlib.crc32(w) for w in words], np.uint64)[codes]
-    with np.errstate(over="ignore"):
-        mixed = (hashes[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ (hashes[1:] + np.uint64(zlib.crc32(lang.encode()) << 32))
-        slots = (mixed * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(64 - SLOT_BITS)
-    return codes, words, int(codes[-1]), slots.astype(np.int64)
+class FrequentHashes:
+    """Set of hashes in 8 MB, whatever the size of the corpus; it may hold some that were never added."""
 
+    def __init__(self, bits: np.ndarray | None = None):
+        self.bits = np.zeros(FILTER_BITS // 8, np.uint8) if bits is None else bits
+
+    @classmethod
+    def above(cls, counts: DataFrame, min_count: int) -> FrequentHashes:
+        """Those that have ``min_count`` in all in ``counts`` (hash, n)."""
+        often = counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+        place = F.col("hash") % FILTER_BITS + 1  # the bitmap functions count from 1
+        rows = often.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+        out = cls()
+        for r in rows:
+            out.bits[(r.part - 1) * BITMAP_BYTES:r.part * BITMAP_BYTES] = np.frombuffer(r.bits, np.uint8)
+        return out
+
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        place = hashes % FILTER_BITS
+        return (self.bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
+class CodedText:
+    """The words of a part as numbers, with a hash of each word, pair and so on up to ``longest``.
+
+    ``runs[k]``: whether k + 1 words start here without a break between them.
+    """
+
+    def __init__(self, lang: str, text: bytes, longest: int):
+        self.codes, self.words = pd.factorize(np.array(text.split() + [BREAK] * (LONGEST - 1), dtype=object))
+        self.stop = int(self.codes[-1])
+        self.size = len(self.codes) - (LONGEST - 1)
+        word = np.array([xxhash.xxh3_64_intdigest(w) for w in self.words], np.uint64)[self.codes]
+        inside = self.codes != self.stop
+        self.hashes, self.runs = [], []
+        mixed, run = np.full(self.size, xxhash.xxh3_64_intdigest(lang), np.uint64), np.ones(self.size, bool)
+        for k in range(longest):
+            mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + word[k:k + self.size]
+            run = run & inside[k:k + self.size]
+            self.hashes.append(((mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(20)).astype(np.int64))
+            self.runs.append(run)
+
+    def frequent(self, size: int, known: FrequentHashes) -> np.ndarray:
+        """Where a run of ``size`` words starts whose hash is ``known``."""
+        return self.runs[size - 1] & known.has(self.hashes[size - 1])
+
+
+def _both(starts: np.ndarray) -> np.ndarray:
+    """Where one starts and the next does too."""
+    return starts & np.append(starts[1:], False)
+
+
+def _count_hashes(batches: Iterator[pa.RecordBatch], size: int, shorter: FrequentHashes | None) -> Iterator[pa.RecordBatch]:
+    """(hash, n) of the runs of ``size`` words of which both parts, one word shorter, are frequent."""
+    held: list[np.ndarray] = []
+
+    def counted() -> pa.RecordBatch:
+        hashes, counts = np.unique(np.concatenate(held), return_counts=True)
+        held.clear()
+        return pa.record_batch([pa.array(hashes), pa.array(counts)], names=["hash", "n"])
 
-def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(1 << SLOT_BITS, np.uint32)
     for lang, text in _parts(batches):
-        codes, _, stop, slots = _coded(lang, text)
-        found, counts = np.unique(slots[(codes[:-1] != stop) & (codes[1:] != stop)], return_counts=True)
-        totals[found] += counts.astype(np.uint32)
-    used = np.flatnonzero(totals)
-    for at in range(0, len(used), 1 << 17):
-        some = used[at:at + (1 << 17)]
-        yield pa.record_batch([pa.array(some, pa.int64()), pa.array(totals[some], pa.int64())], names=["slot", "n"])
-
-
-def frequent_slots(texts: DataFrame, min_count: int) -> np.ndarray:
-    """One bit for each slot of word pairs that holds at least ``min_count`` of them; 2 MB at any size of the corpus."""
-    slots = texts.mapInArrow(_count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")) \
-        .where(F.col("n") >= min_count).withColumn("slot", F.col("slot") + 1)  # the bitmap functions count from 1
-    rows = slots.groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect()
-    bits = np.zeros((1 << SLOT_BITS) // 8, np.uint8)
-    for r in rows:
-        start = (r.part - 1) * BITMAP_BITS // 8
-        bits[start:start + len(r.bits)] = np.frombuffer(r.bits, np.uint8)
-    return bits
-
-
-def _windows(text: bytes, lang: str, frequent: np.ndarray) -> pa.RecordBatch:
-    """The distinct windows of a part with their counts; the padding is an empty word."""
-    codes, words, stop, slots = _coded(lang, text)
-    follows = (frequent[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool) & (codes[1:] != stop)
-    n = len(codes) - (LONGEST - 1)
-    lead, held = [codes[:n].astype(np.int64)], codes[:n] != stop
-    opens = held
-    for k in range(1, LONGEST):
-        held = held & follows[k - 1:k - 1 + n]
-        lead.append(np.where(held, codes[k:k + n], stop))
-    base = len(words)
-    first, firsts = pd.factorize((lead[0] * base + lead[1])[opens])
-    last, lasts = pd.factorize((lead[2] * base + lead[3])[opens])
+        coded = CodedText(lang, text, size)
+        some = coded.runs[0] if shorter is None else coded.runs[size - 1] & _both(coded.frequent(size - 1, shorter))
+        held.append(coded.hashes[size - 1][some])
+        if sum(map(len, held)) >= PART_HASHES:
+            yield counted()
+    if held:
+        yield counted()
+
+
+def _windows(lang: str, text: bytes, known: list[FrequentHashes]) -> pa.RecordBatch:
+    """The distinct windows of a part with their counts, each with its words joined by spaces.
+
+    The padding is an empty word, and so are rare first words.
+    """
+    coded = CodedText(lang, text, LONGEST - 1)
+    codes, n = coded.codes.astype(np.int64), coded.size
+    keeps = [coded.frequent(k, frequent) for k, frequent in enumerate(known, 1)]
+    keeps.append(_both(keeps[-1]))
+    lead = [np.where(keep, codes[k:k + n], coded.stop)[coded.runs[0]] for k, keep in enumerate(keeps)]
+    base = len(coded.words)
+    first, firsts = pd.factorize(lead[0] * base + lead[1])
+    last, lasts = pd.factorize(lead[2] * base + lead[3])
     place, windows = pd.factorize(first * max(1, len(lasts)) + last)
     first, last = firsts[windows // max(1, len(lasts))], lasts[windows % max(1, len(lasts))]
-    words[stop] = b""
-    texts = pa.array(words, pa.binary()).cast(pa.string())
+    coded.words[coded.stop] = b""
+    texts = pa.array(coded.words, pa.binary()).cast(pa.string())
     columns = [texts.take(pa.array(c)) for c in (first // base, first % base, last // base, last % base)]
-    return pa.record_batch([pa.array([lang] * len(windows), pa.string()), *columns,
-                            pa.array(np.bincount(place, minlength=len(windows)), pa.int64())], names=["lang", *_WORDS, "n"])
+    return pa.record_batch([pa.array([lang] * len(windows), pa.string()), pc.binary_join_element_wise(*columns, " "),
+                            pa.array(np.bincount(place, minlength=len(windows)), pa.int64())], names=["lang", "window", "n"])
 
 
 def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -127,14 +166,20 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text")) \
         .where("text is not null")
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_slots(texts, min_count))
+    known: list[Broadcast] = []
+    for length in range(1, LONGEST):
+        def hashes(batches: Iterator[pa.RecordBatch], length: int = length, shorter: Broadcast | None = known[-1] if known else None):
+            return _count_hashes(batches, length, shorter and shorter.value)
+
+        frequent = FrequentHashes.above(texts.mapInArrow(hashes, "hash long, n long"), min_count)
+        known.append(docs.sparkSession.sparkContext.broadcast(frequent))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in _parts(batches):
-            yield _windows(text, lang, frequent.value)
+            yield _windows(lang, text, [k.value for k in known])
 
-    counted = texts.mapInArrow(windows, f"lang string, {', '.join(f'{w} string' for w in _WORDS)}, n long") \
-        .groupBy("lang", *_WORDS).agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(windows, "lang string, window string, n long").groupBy("lang", "window").agg(F.sum("n").alias("n")) \
+        .withColumn("words", F.split("window", " ")).select("lang", *[F.col("words")[k].alias(w) for k, w in enumerate(_WORDS)], "n")
     # Bit k of the grouping number is set where the k-th column from the end is summed over.
     size = LONGEST - F.bit_count(F.grouping_id())
     rolled = counted.rollup("lang", *_WORDS).agg(F.sum("n").alias("f"), size.cast("int").alias("size"))

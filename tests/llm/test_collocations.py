@@ -65,11 +65,11 @@ def test_long_texts_are_counted_in_parts(spark, monkeypatch):
     batch = spark.createDataFrame(joined, SCHEMA).selectExpr("lang", "cast(text as binary) text").toArrow().to_batches()
     parts = list(collocations._parts(iter(batch)))
     assert len(parts) > 5
-    all_slots = np.full((1 << collocations.SLOT_BITS) // 8, 255, np.uint8)
+    everything = collocations.FrequentHashes(np.full(collocations.FILTER_BITS // 8, 255, np.uint8))
     counted = Counter()
     for lang, text in parts:
-        for row in collocations._windows(text, lang, all_slots).to_pylist():
-            counted[tuple(w for w in list(row.values())[1:5] if w)] += row["n"]
+        for row in collocations._windows(lang, text, [everything] * 3).to_pylist():
+            counted[tuple(w for w in row["window"].split(" ") if w)] += row["n"]
     assert counted == Counter(words[i:i + 4] for row in joined for words in pieces(row[2]) for i in range(len(words)))
 
 
