@@ -9,9 +9,10 @@ follow each other when merging their joined text gives just these two again.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import pyarrow as pa
@@ -53,6 +54,7 @@ class PieceCoder:
         self.pairs: dict[int, bool] = {}
         self.sizes = [len(p) for p in pieces]
         self.words = Remembered(self._encode_word, CACHED_WORDS)
+        self.coded = Remembered(self._code_word, CACHED_WORDS)
 
     @classmethod
     def load(cls, model_file: str) -> PieceCoder:
@@ -123,23 +125,43 @@ class PieceCoder:
         marked = SPACE + text.replace(" ", SPACE)
         return list(chain.from_iterable(map(self.words.__getitem__, self.stretches.findall(marked))))
 
+    def _code_word(self, word: str) -> tuple[int, str, str]:
+        ids = self._encode_word(word)
+        return len(ids), ",".join(map(str, ids)), self._joined(ids)
+
+    def code(self, text: str) -> tuple[int, str, str]:
+        """Number of ids, the ids joined by commas, and the text that they decode to.
+
+        As ``encode`` and ``decode``, but each distinct word is coded and written out once:
+        bytes of a character never spread over two words, so the words can be decoded apart.
+        """
+        if not text:
+            return 0, "", ""
+        counts, ids, texts = zip(*map(self.coded.__getitem__, self.stretches.findall(SPACE + text.replace(" ", SPACE))))
+        return sum(counts), ",".join(ids), self._spaced("".join(texts))
+
     def decode(self, ids: list[int]) -> str:
         """The text of ids: byte pieces joined into characters, the first space removed."""
+        return self._spaced(self._joined(ids))
+
+    @staticmethod
+    def _spaced(text: str) -> str:
+        return text.removeprefix(SPACE).replace(SPACE, " ")
+
+    def _joined(self, ids: Sequence[int]) -> str:
         pieces, byte_of = self.pieces, self.byte_of
         if byte_of.keys().isdisjoint(ids):
-            text = "".join([pieces[i] for i in ids])
-        else:
-            parts, pending = [], bytearray()
-            for i in ids:
-                if i in byte_of:
-                    pending.append(byte_of[i])
-                    continue
-                if pending:
-                    parts.append(pending.decode(errors="replace"))
-                    pending.clear()
-                parts.append(pieces[i])
-            text = "".join(parts) + pending.decode(errors="replace")
-        return text.removeprefix(SPACE).replace(SPACE, " ")
+            return "".join([pieces[i] for i in ids])
+        parts, pending = [], bytearray()
+        for i in ids:
+            if i in byte_of:
+                pending.append(byte_of[i])
+                continue
+            if pending:
+                parts.append(pending.decode(errors="replace"))
+                pending.clear()
+            parts.append(pieces[i])
+        return "".join(parts) + pending.decode(errors="replace")
 
 
 _coders: dict[str, PieceCoder] = {}
@@ -179,10 +201,26 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
 
 
+def digest_documents(docs: DataFrame, model_file: str, text: str = "text", ident: str = "doc_id") -> DataFrame:
+    """doc_id, n_tokens, ids_sha256 and decoded_sha256 of each whole text; a null text counts as empty.
+
+    Texts are encoded and decoded in one pass, and no list of ids leaves it.
+    """
+    def sha(value: str) -> str:
+        return hashlib.sha256(value.encode()).hexdigest()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        code = coder(model_file).code
+        for batch in batches:
+            rows = [(n, sha(ids), sha(decoded)) for n, ids, decoded in (code(t.as_py() or "") for t in batch.column(1))]
+            columns = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.int64(), pa.string(), pa.string()))]
+            yield pa.record_batch([batch.column(0), *columns], names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select(F.col(ident).cast("long").alias("doc_id"), text).mapInArrow(
+        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
 def coding_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's ids and of the text they decode to."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    coded = decode_documents(encode_documents(read_table(spark, folder, "documents"), model), model)
-    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                        F.sha2("text", 256).alias("decoded_sha256"))
+    return digest_documents(read_table(spark, folder, "documents"), model)
