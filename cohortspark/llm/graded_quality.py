@@ -26,6 +26,7 @@ MAX_FEATURES = 2000
 STEPS = 15
 DECAY = 1.0
 CACHED_WORDS = 200_000
+PART_ROWS = 1000
 
 
 def _bucket(name: str) -> int:
@@ -98,12 +99,16 @@ def fit_grades(texts: list[list[int]], grades: np.ndarray, steps: int = STEPS, d
     has = place[columns] >= 0
     matrix = np.zeros((n, len(telling)), np.float32)
     matrix[rows[has], place[columns[has]]] = 1
-    weights = np.zeros(len(telling))
+    weights = np.zeros(len(telling), np.float32)  # a product with 64-bit numbers would copy the whole matrix
     for _ in range(steps):
         tail = tails(matrix @ weights)
-        bend = (tail * (1 - tail))[index[:, None], np.column_stack([grades, grades + 1])].sum(1)
-        curve = matrix.T @ (matrix * bend[:, None].astype(np.float32)) + decay * np.eye(len(telling))
-        weights -= np.clip(np.linalg.solve(curve, matrix.T @ by_score(tail) + decay * weights), -1, 1)
+        bend = (tail * (1 - tail))[index[:, None], np.column_stack([grades, grades + 1])].sum(1).astype(np.float32)
+        curve = decay * np.eye(len(telling), dtype=np.float32)
+        for at in range(0, n, PART_ROWS):
+            part = matrix[at:at + PART_ROWS]
+            curve += part.T @ (part * bend[at:at + PART_ROWS, None])
+        slope = matrix.T @ by_score(tail).astype(np.float32) + decay * weights
+        weights -= np.clip(np.linalg.solve(curve, slope), -1, 1)
         score = matrix @ weights
         for k in range(cuts):  # each threshold in turn, between its neighbours
             tail = tails(score)

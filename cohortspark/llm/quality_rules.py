@@ -44,7 +44,7 @@ BASE_RULES = [
 RULES = [
     Rule("word_length", "word_chars", "n_words", low=200, high=1500),
     Rule("symbols", "n_symbols", "n_words", high=10),
-    Rule("stop_words", "n_stop_words", low=2),
+    Rule("stop_words", "n_stop_words", "n_words", low=2),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", high=50),
 ]
 
@@ -52,37 +52,23 @@ RULES = [
 def _repeated_words(words: Column) -> Column:
     """Words inside a 3-word window that occurs more than once; ``words`` are hashes.
 
-    A window becomes one number: its hash above, its place in the lowest ``bits``
-    bits, which are as many as this text's length needs. Sorted, equal windows are
-    neighbours.
+    Windows are sorted by hash, each with its place, so equal ones are neighbours.
     """
-    n, bits = F.size(words), F.length(F.bin(F.size(words)))
+    windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), lambda x, i: F.struct(
+        F.xxhash64(x, F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at")))
 
-    def shift(by: str, x: Column, to: Column) -> Column:
-        return F.call_function(by, x, to)
+    def again(s: Column) -> Column:
+        return F.filter(s, lambda x, i: (x["hash"] == F.get(s, i - 1)["hash"]) | (x["hash"] == F.get(s, i + 1)["hash"]))
 
-    def covered(b: Column) -> Column:
-        windows = F.transform(F.slice(words, 1, F.greatest(n - 2, F.lit(0))), lambda x, i: shift(
-            "shiftleft", F.xxhash64(x, F.get(words, i + 1), F.get(words, i + 2)), b).bitwiseOR(i))
-
-        def same(x: Column, y: Column) -> Column:
-            return shift("shiftright", x.bitwiseXOR(y), b) == 0
-
-        def places(s: Column) -> Column:
-            return F.transform(F.filter(s, lambda x, i: same(x, F.get(s, i - 1)) | same(x, F.get(s, i + 1))),
-                               lambda x: x.bitwiseAND(shift("shiftleft", F.lit(1).cast("long"), b) - 1))
-
-        return let(F.sort_array(windows), lambda s: F.flatten(F.transform(
-            places(s), lambda at: F.array(at, at + 1, at + 2))))
-
-    return F.size(F.array_distinct(let(bits, covered))).cast("long")
+    places = let(F.sort_array(windows), lambda s: F.flatten(F.transform(again(s), lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2))))
+    return F.size(F.array_distinct(places)).cast("long")
 
 
 def measures(text: Column, stop_words: dict[str, list[str]] | None = None) -> Column:
     """struct of whole-text measures; a null text counts as empty.
 
     n_words, word_chars (code points in words), n_symbols, n_lines (with a word),
-    n_dup_lines (equal to an earlier one), n_repeat_words, n_stop_words (distinct).
+    n_dup_lines (equal to an earlier one), n_repeat_words, n_stop_words (in any language).
     """
     text = F.coalesce(text, F.lit(""))
     stops = sorted({w for ws in (stop_words or STOP_WORDS).values() for w in ws})
@@ -94,7 +80,7 @@ def measures(text: Column, stop_words: dict[str, list[str]] | None = None) -> Co
             F.size(w).cast("long").alias("n_words"),
             F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
             let(F.transform(w, lambda x: F.xxhash64(x)), _repeated_words).alias("n_repeat_words"),
-            F.size(F.array_intersect(F.array(*map(F.lit, stops)), w)).cast("long").alias("n_stop_words"))
+            F.size(F.filter(w, lambda x: x.isin(stops))).cast("long").alias("n_stop_words"))
 
     def of_lines(x: Column) -> Column:
         return F.struct(F.size(x).cast("long").alias("n_lines"),

@@ -28,6 +28,7 @@ def texts():
             w = list(w)
             w[rng.randrange(len(w))] = "changed"
             out.append(" ".join(w))
+        out.append("a # b\nsame line | x\n \nsame line | x\n" + b[:300])
         out.append(b[40:260] + " mail jo.doe@site.example or call +1 (555) 555-0100")
     return dict(enumerate(out))
 
@@ -116,9 +117,14 @@ def test_piece_coding_equals_the_library(docs, texts):
     library, own, rng = SentencePieceProcessor(model_file=path), piece_coding.coder(path), random.Random(3)
     parts = [" ", "   ", "▁", "the", "ing", "é", "日", "\n", "😀", "12", "\x00", "ﬁ", "st", ".", "².", "m²"]
     for t in ["".join(rng.choice(parts) for _ in range(rng.randint(0, 25))) for _ in range(3000)]:
-        assert own.encode(t) == library.encode(t) and own.decode(own.encode(t)) == library.decode(library.encode(t))
+        ids = library.encode(t)
+        assert own.encode(t) == ids and own.decode(ids) == library.decode(ids)
+        assert own.code(t) == (len(ids), ",".join(map(str, ids)), library.decode(ids))
     coded = by_id(piece_coding.decode_documents(piece_coding.encode_documents(docs, path), path))
     assert {i: r.text for i, r in coded.items()} == {i: t or "" for i, t in texts.items()}
+    digests = by_id(piece_coding.digest_documents(docs, path))
+    assert {i: (r.n_tokens, r.decoded_sha256) for i, r in digests.items()} == {
+        i: (len(r.ids), hashlib.sha256(r.text.encode()).hexdigest()) for i, r in coded.items()}
 
 
 def test_quality_measures_equal_brute_force(docs, texts):
@@ -128,10 +134,20 @@ def test_quality_measures_equal_brute_force(docs, texts):
         windows = [tuple(words[k:k + 3]) for k in range(len(words) - 2)]
         often = collections.Counter(windows)
         repeated = {k + j for k, w in enumerate(windows) if often[w] > 1 for j in range(3)}
+        lines = [x for x in (t or "").split("\n") if x.strip(" \t\r\v\f")]
+        stops = {w for ws in quality_rules.STOP_WORDS.values() for w in ws}
         assert (got[i].n_words, got[i].word_chars, got[i].n_repeat_words) == (len(words), sum(map(len, words)), len(repeated))
+        assert (got[i].n_dup_lines, got[i].n_symbols) == (len(lines) - len(set(lines)), sum(c in "#*$%&|<>" for c in t or ""))
+        assert got[i].n_stop_words == sum(w in stops for w in words)
         assert got[i].base_failed == (len(words) < 50 or 2 * len(repeated) > len(words))
 
 
+def test_repeats_in_a_very_long_text(spark):
+    text = " ".join([f"w{i}" for i in range(400_000)] + ["w5", "w6", "w7"])
+    row = quality_rules.judge(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row.n_words, row.n_repeat_words) == (400_003, 6)
+
+
 def test_personal_data_is_found_and_redacted(docs):
     text = "Mail a.b@c.example, ip 10.0.0.1 not 10.0.0.256, card 4111 1111 1111 1111, call +1 (555) 555-0100."
     spans = [(personal_data.KINDS[k], text[a:b]) for a, k, b in personal_data.pattern_spans(text)]
