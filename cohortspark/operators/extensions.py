@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.filetypes import classify_path
 from cohortspark.operators.common import empty_long_array
-from cohortspark.operators.results import application_specs, json_text
+from cohortspark.operators.results import application_specs, json_text, named_inputs
 from cohortspark.operators.validate import rule_table
 from cohortspark.operators.work import classify_work
 from cohortspark.sources.catalog import Catalog, latest_per_key
@@ -83,7 +83,8 @@ def custom_inputs(cat: Catalog, requests: DataFrame,
     """For applications without declared dependencies, ``provider(requests)``
     returns (request_id, input_name, value, upstream_pk) rows; declared
     defaults fill absent inputs and a required input left empty is
-    ``missing_input``."""
+    ``missing_input``. A request that is given an input twice, or one without a
+    name, gets an error; the others are not affected."""
     apps = application_specs(cat)
     free = [pk for pk, a in apps.items() if not (a["dependencies"] or [])]
     req = requests.where(F.col("application_pk").isin(*free))
@@ -101,10 +102,10 @@ def custom_inputs(cat: Catalog, requests: DataFrame,
     defaults = F.transform(absent, lambda s: F.struct(s["name"].alias("input_name"),
                                                      json_text(s["default_value"]).alias("value")))
     missing = F.exists(absent, lambda s: F.coalesce(s["required"], F.lit(False)) & s["default_value"].isNull())
-    inputs = F.to_json(F.map_from_entries(F.array_sort(F.concat(kvs, defaults))))
+    inputs, unclear = named_inputs(F.concat(kvs, defaults))
     return j.select(F.col("request_id").alias("request_pk"), F.when(~missing, inputs).alias("inputs"),
                     F.coalesce("upstream", empty_long_array()).alias("upstream"),
-                    F.when(missing, F.lit("missing_input")).alias("error"))
+                    F.when(unclear.isNotNull(), unclear).when(missing, F.lit("missing_input")).alias("error"))
 
 
 def first_target_bam(cat: Catalog) -> Callable[[DataFrame], DataFrame]:

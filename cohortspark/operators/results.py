@@ -58,10 +58,13 @@ def candidates(requests: DataFrame, analyses: DataFrame, upstream_apps: list[int
     """Every (request, candidate) whose application is allowed and whose
     member sets fit in the request's. The join key is the request's first
     target against each distinct target of the candidate. The key
-    ``storage_url`` means the candidate's own directory, not a result."""
+    ``storage_url`` means the candidate's own directory, not a result.
+    Where requests have a column ``upstream``, the analyses it lists must all
+    be among those the candidate was built from."""
+    named = F.col("upstream") if "upstream" in requests.columns else F.lit(None)
     req = requests.select("request_id", first_target(F.col("targets")).alias("e"),
-                          as_set(F.col("targets")).alias("T"), as_set(F.col("references")).alias("R")) \
-        .where(F.col("e").isNotNull())
+                          as_set(F.col("targets")).alias("T"), as_set(F.col("references")).alias("R"),
+                          as_set(named.cast("array<bigint>")).alias("U")).where(F.col("e").isNotNull())
     if result_key == "storage_url":
         value, has_key = F.col("storage_url"), F.col("storage_url").isNotNull()
     else:
@@ -70,10 +73,10 @@ def candidates(requests: DataFrame, analyses: DataFrame, upstream_apps: list[int
     cands = analyses.where(F.col("application_pk").isin(*upstream_apps)).select(
         F.col("pk").alias("candidate_pk"), F.col("status").alias("candidate_status"),
         has_key.alias("has_key"), value.alias("value"),
-        as_set(F.col("targets")).alias("cT"), as_set(F.col("references")).alias("cR"),
+        as_set(F.col("targets")).alias("cT"), as_set(F.col("references")).alias("cR"), as_set(F.col("upstream")).alias("cU"),
         F.explode(F.array_distinct("targets")).alias("e"))
     j = req.join(cands, "e")
-    return j.where(contained(F.col("cT"), F.col("cR"), F.col("T"), F.col("R"))).select(
+    return j.where(contained(F.col("cT"), F.col("cR"), F.col("T"), F.col("R")) & (F.size(F.array_except("U", "cU")) == 0)).select(
         "request_id", "candidate_pk", "candidate_status", "has_key", "value")
 
 
@@ -147,6 +150,16 @@ def json_text(c):
     return F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), "v string")["v"]
 
 
+def named_inputs(entries):
+    """(JSON object, error) of (input_name, value) entries. An input without a name or with a
+    name given twice is its request's error, and gives no object."""
+    names = F.transform(entries, lambda x: x["input_name"])
+    error = (F.when(F.exists(names, lambda n: n.isNull()), "unnamed_input")
+             .when(F.size(F.array_distinct(names)) < F.size(names), "repeated_input"))
+    usable = F.when(error.isNull(), F.array_sort(entries)).otherwise(F.slice(entries, 1, 0))
+    return F.when(error.isNull(), F.to_json(F.map_from_entries(usable))), error
+
+
 def assemble_inputs(requests: DataFrame, resolved: DataFrame, app: Row) -> DataFrame:
     """Inputs per request: dependency values, then declared defaults for the
     rest; a required input left without a value is ``missing_input``. Any
@@ -168,8 +181,9 @@ def assemble_inputs(requests: DataFrame, resolved: DataFrame, app: Row) -> DataF
         if spec["required"] and spec["default_value"] is None:
             missing = missing | absent
     entries = F.concat(kvs, F.array_compact(F.array(*extra))) if extra else kvs
-    inputs = F.to_json(F.map_from_entries(F.array_sort(entries)))
-    error = F.when(F.col("first_error").isNotNull(), F.col("first_error.error")).when(missing, F.lit("missing_input"))
+    inputs, unclear = named_inputs(entries)
+    error = F.when(F.col("first_error").isNotNull(), F.col("first_error.error")).when(unclear.isNotNull(), unclear) \
+        .when(missing, F.lit("missing_input"))
     return j.select("request_id", F.when(error.isNull(), inputs).alias("inputs"),
                     F.when(error.isNull(), F.coalesce("upstream", empty_long_array())).alias("upstream"),
                     error.alias("error"))

@@ -20,6 +20,8 @@ from cohortspark.sources.catalog import Catalog
 RULES = ["pair", "dna_pair", "one_target", "one_target_no_reference", "at_least_one_target_one_reference",
          "has_raw_data", "single_data_type", "fastq_only", "dna_only", "rna_only", "methods", "normals_only",
          "pdx_only", "species", "same_technique", "same_platform", "individuals", "bams", "beds"]
+# Rules that need more than the members' experiments, by the table they need.
+NEEDS = {"samples": {"normals_only", "pdx_only", "species", "individuals"}, "individuals": {"species"}, "beds": {"beds"}}
 
 
 def bed_files(cat: Catalog) -> DataFrame:
@@ -36,9 +38,10 @@ def bed_files(cat: Catalog) -> DataFrame:
         "tech_slug", "assembly_name", F.coalesce("bed_ok", F.lit(False)).alias("bed_ok"))
 
 
-def member_facts(cat: Catalog, requests: DataFrame) -> DataFrame:
-    """One row per distinct (request, experiment) with every fact the rules
-    test; an experiment on both sides is one member with both flags."""
+def member_facts(cat: Catalog, requests: DataFrame, rules: list[str] = RULES) -> DataFrame:
+    """One row per distinct (request, experiment) with the facts that ``rules``
+    test; an experiment on both sides is one member with both flags. Tables that
+    none of the rules needs are not read, and their facts are not to be used."""
     sides = requests.select("request_id", "application_pk", as_set(F.col("targets")).alias("_t"),
                             as_set(F.col("references")).alias("_r"))
     m = sides.select("*", F.explode(F.array_union("_t", "_r")).alias("experiment_pk")).select(
@@ -61,8 +64,13 @@ def member_facts(cat: Catalog, requests: DataFrame) -> DataFrame:
     apps = F.broadcast(cat.raw("applications").select(
         F.col("pk").alias("application_pk"), F.col("methods").alias("app_methods"),
         F.col("assembly.name").alias("assembly_name"), F.col("assembly.species").alias("assembly_species")))
-    j = (m.join(e, "experiment_pk", "left").join(s, "sample_pk", "left").join(i, "individual_pk", "left")
-         .join(apps, "application_pk", "left").join(F.broadcast(bed_files(cat)), ["tech_slug", "assembly_name"], "left"))
+    j = m.join(e, "experiment_pk", "left").join(apps, "application_pk", "left")
+    for table, facts, keys in (("samples", s, ["sample_pk"]), ("individuals", i, ["individual_pk"]),
+                               ("beds", F.broadcast(bed_files(cat)), ["tech_slug", "assembly_name"])):
+        if NEEDS[table].intersection(rules):
+            j = j.join(facts, keys, "left")
+        else:
+            j = j.withColumns({f.name: F.lit(None).cast(f.dataType) for f in facts.schema if f.name not in keys})
     found = F.coalesce("found", F.lit(False))
     s_found = found & F.coalesce("s_found", F.lit(False))
     i_found = s_found & F.coalesce("i_found", F.lit(False))
@@ -85,10 +93,10 @@ def _count_bad(flag: str) -> Column:
     return F.count_if(~F.coalesce(F.col(flag), F.lit(False)))
 
 
-def rule_table(cat: Catalog, requests: DataFrame) -> DataFrame:
-    """Per request: its application's rules, a failure flag per rule and the
-    detail columns the reports need."""
-    f = member_facts(cat, requests)
+def rule_table(cat: Catalog, requests: DataFrame, checked: list[str] = RULES) -> DataFrame:
+    """Per request: its application's rules, a failure flag per checked rule and
+    the detail columns the reports need. Rules that aren't ``checked`` never fail."""
+    f = member_facts(cat, requests, checked)
     is_t, is_r = F.col("is_target"), F.col("is_reference")
     g = f.groupBy("request_id").agg(
         F.count_if(is_t).alias("n_t"), F.count_if(is_r).alias("n_r"),
@@ -138,8 +146,8 @@ def rule_table(cat: Catalog, requests: DataFrame) -> DataFrame:
         "bams": F.size("missing_bams") > 0,
         "beds": F.col("n_bad_bed") > 0,
     }
-    fail_map = F.map_from_arrays(F.array(*[F.lit(k) for k in RULES]),
-                                 F.array(*[F.coalesce(fails[k], F.lit(True)) for k in RULES]))
+    fail_map = F.map_from_arrays(F.array(*[F.lit(k) for k in checked]),
+                                 F.array(*[F.coalesce(fails[k], F.lit(True)) for k in checked]))
     rules = F.coalesce("rules", F.array().cast("array<string>"))
     failing = F.filter(rules, lambda r: F.coalesce(F.try_element_at(fail_map, r), F.lit(False)))
     return j.select("request_id", "application_pk", rules.alias("rules"), fail_map.alias("fails"),
@@ -163,7 +171,7 @@ def requests_under(cat: Catalog, rules: list[str]) -> DataFrame:
 def failures(cat: Catalog, rules: list[str]) -> DataFrame:
     """(analysis_pk, rule, detail columns) for each listed rule an analysis's
     application lists and the analysis breaks."""
-    t = rule_table(cat, requests_under(cat, rules))
+    t = rule_table(cat, requests_under(cat, rules), rules)
     t = t.select("*", F.explode(F.filter("failing", lambda r: r.isin(*rules))).alias("rule"))
     return t.withColumnRenamed("request_id", "analysis_pk")
 

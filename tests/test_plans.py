@@ -34,3 +34,11 @@ def test_filters_on_unversioned_tables_reach_the_scan(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(kind), EqualTo(kind,file)]" in plan
     assert "ReadSchema: struct<path:string,kind:string>" in plan
+
+
+@pytest.mark.parametrize("name,tables", [("check_technique", {"analyses", "experiments", "applications"}),
+                                         ("check_sample", {"analyses", "experiments", "applications", "samples"}),
+                                         ("check_beds", {"analyses", "experiments", "applications", "resources", "file_inventory"})])
+def test_a_rule_check_reads_only_what_it_needs(spark, name, tables):
+    df = getattr(work_jobs, name)(spark, os.path.join(data_dir(), "sf0.001"))
+    assert {os.path.basename(f).split(".")[0] for f in df.inputFiles()} == tables
