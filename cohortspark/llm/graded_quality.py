@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -74,8 +75,7 @@ def fit_grades(texts: list[list[int]], grades: np.ndarray, steps: int = STEPS, d
     ``MAX_FEATURES``, the strongest. Weights take Newton steps, then the thresholds do.
     """
     n, cuts = len(texts), max(1, int(grades.max()))
-    columns = np.concatenate(texts).astype(np.int32)
-    rows, index = np.repeat(np.arange(n, dtype=np.int32), [len(t) for t in texts]), np.arange(n)
+    index = np.arange(n)
     share = np.clip([(grades > k).mean() for k in range(cuts)], 1e-3, 1 - 1e-3)
     thresholds = np.log(1 / share - 1)
 
@@ -87,18 +87,26 @@ def fit_grades(texts: list[list[int]], grades: np.ndarray, steps: int = STEPS, d
     def by_score(tail: np.ndarray) -> np.ndarray:
         return tail[index, grades] + tail[index, grades + 1] - 1
 
-    seen = np.maximum(np.bincount(columns, minlength=BUCKETS), 1)
-    strength = np.zeros(BUCKETS)
-    for k in range(cuts):
-        surplus = np.bincount(columns, ((grades > k) - share[k])[rows], BUCKETS)
-        strength = np.maximum(strength, np.abs(surplus) / np.sqrt(seen * share[k] * (1 - share[k])))
+    def parts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows and features of some texts at a time, as those of all would take much memory."""
+        for at in range(0, n, PART_ROWS):
+            some = texts[at:at + PART_ROWS]
+            yield np.repeat(np.arange(at, at + len(some)), [len(t) for t in some]), np.concatenate(some)
+
+    seen, surplus = np.zeros(BUCKETS), np.zeros((cuts, BUCKETS))
+    for rows, columns in parts():
+        seen += np.bincount(columns, minlength=BUCKETS)
+        for k in range(cuts):
+            surplus[k] += np.bincount(columns, ((grades > k) - share[k])[rows], BUCKETS)
+    strength = np.max(np.abs(surplus) / np.sqrt(np.maximum(seen, 1) * (share * (1 - share))[:, None]), axis=0)
     telling = np.argsort(-strength, kind="stable")[:MAX_FEATURES]
     telling = telling[strength[telling] >= SIGNIFICANT]
     place = np.full(BUCKETS, -1)
     place[telling] = np.arange(len(telling))
-    has = place[columns] >= 0
     matrix = np.zeros((n, len(telling)), np.float32)
-    matrix[rows[has], place[columns[has]]] = 1
+    for rows, columns in parts():
+        has = place[columns] >= 0
+        matrix[rows[has], place[columns[has]]] = 1
     weights = np.zeros(len(telling), np.float32)  # a product with 64-bit numbers would copy the whole matrix
     for _ in range(steps):
         tail = tails(matrix @ weights)
