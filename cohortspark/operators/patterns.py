@@ -23,14 +23,13 @@ def path_regex(pattern: Column) -> Column:
 def followed_listing(inventory: DataFrame) -> DataFrame:
     """(path, kind, size) of every listed path, links with the kind and size of what they
     lead to. A link to nothing that is listed, or in a circle, has a null kind."""
-    listed = inventory.dropDuplicates(["path"]).select("path", "kind", "size", "link_target")
-    links = listed.where("kind = 'link'").select("path", F.col("link_target").alias("target"))
+    links = inventory.where("kind = 'link'").dropDuplicates(["path"]).select("path", F.col("link_target").alias("target")).checkpoint()
     for _ in range(LINK_DOUBLINGS):
         onward = links.select(F.col("path").alias("target"), F.col("target").alias("_next"))
         if links.join(onward, "target", "left_semi").isEmpty():
             break
         links = links.join(onward, "target", "left").select("path", F.coalesce("_next", "target").alias("target")).checkpoint()
-    plain = listed.where("kind != 'link'").select("path", "kind", "size")
+    plain = inventory.where("kind != 'link'").dropDuplicates(["path"]).select("path", "kind", "size")
     ends = links.join(plain.withColumnRenamed("path", "target"), "target", "left").select("path", "kind", "size")
     return plain.unionByName(ends)
 

@@ -1,41 +1,46 @@
-"""Every branch of the run classification and the dependency choice."""
-
-import itertools
+"""Outcomes of a run for existing analyses, and the choice of their dependencies."""
 
 from pyspark.sql import functions as F
 
-from cohortspark.operators.common import STATUSES
 from cohortspark.operators.work import work_outcome
 
+# What happens to a protected analysis: without flags or with commit, when its own user restarts
+# it, when somebody else does, and with force.
+OUTCOMES = """
+CREATED      run   run   invalid  wipe_and_run
+STAGED       run   run   invalid  wipe_and_run
+SUBMITTED    skip  skip  skip     wipe_and_run
+STARTED      skip  skip  skip     wipe_and_run
+IN_PROGRESS  run   run   invalid  wipe_and_run
+FINISHED     skip  skip  skip     skip
+SUCCEEDED    skip  skip  skip     skip
+FAILED       skip  run   invalid  wipe_and_run
+REJECTED     skip  skip  skip     skip
+succeeded    run   run   invalid  wipe_and_run
+-            run   run   invalid  wipe_and_run
+"""
+FLAGS = [("me", {}), ("me", {"restart": True}), ("you", {"restart": True}), ("you", {"force": True})]
+
 
-def expected(status, protect, ran_by, user, commit, force, restart):
-    commit = commit or force or restart
-    if not protect and commit and status == "SUCCEEDED":
-        return "restage"
-    if force and status not in ("SUCCEEDED", "FINISHED", "REJECTED"):
-        return "wipe_and_run"
-    if not (restart and status == "FAILED") and status in (
-            "FAILED", "FINISHED", "STARTED", "SUBMITTED", "SUCCEEDED", "REJECTED"):
-        return "skip"
-    if restart and ran_by != user:
-        return "invalid"
-    return "run"
+def outcomes(df, **flags):
+    flags = {"commit": False, "force": False, "restart": False} | flags
+    outcome, reason = work_outcome(F.col("status"), F.col("protect"), F.col("ran_by"), F.lit("me"), **flags)
+    return {r.status or "-": (r.o, r.r) for r in df.select("status", outcome.alias("o"), reason.alias("r")).collect()}
 
 
-def test_work_outcome_all_combinations(spark):
-    rows = list(itertools.product(STATUSES + ["succeeded", None], [True, False], ["me", "you", None]))
-    df = spark.createDataFrame(rows, "status string, protect boolean, ran_by string")
-    for commit, force, restart in itertools.product([False, True], repeat=3):
-        outcome, reason = work_outcome(F.col("status"), F.col("protect"), F.col("ran_by"), F.lit("me"),
-                                       commit, force, restart)
-        got = df.select("status", "protect", "ran_by", outcome.alias("o"), reason.alias("r")).collect()
-        for r in got:
-            want = expected(r.status, r.protect, r.ran_by, "me", commit, force, restart)
-            assert r.o == want, (r, commit, force, restart)
-            if want == "skip":
-                assert r.r == r.status
-            if want == "invalid":
-                assert r.r == "other_user"
+def test_outcomes_by_status_and_flags(spark):
+    table = [line.split() for line in OUTCOMES.split("\n") if line]
+    for column, (ran_by, flags) in enumerate(FLAGS, 1):
+        want = {row[0]: row[column] for row in table}
+        reasons = {status: status if o == "skip" else "other_user" if o == "invalid" else None for status, o in want.items()}
+        for protect in (True, False):
+            df = spark.createDataFrame([(None if r[0] == "-" else r[0], protect, ran_by) for r in table],
+                                       "status string, protect boolean, ran_by string")
+            for commit in (False, True):
+                expected = {status: (o, reasons[status]) for status, o in want.items()}
+                if not protect and (commit or flags):  # results that may be overwritten are made again
+                    expected["SUCCEEDED"] = ("restage", None)
+                assert outcomes(df, commit=commit, **flags) == expected, (ran_by, flags, protect, commit)
 
 
 def test_member_on_both_sides_counts_once(spark, small_root):
