@@ -78,20 +78,22 @@ def test_near_copies_equal_brute_force(docs, texts):
         i: (len(s), name[i], name[i] == i) for i, s in sets.items()}
 
 
-def test_passages_equal_brute_force(docs, texts):
+@pytest.mark.parametrize("crowd", [passage_dedup.CROWD, 3])
+def test_passages_equal_brute_force(docs, texts, crowd):
     data = {i: (t or "").encode() for i, t in texts.items()}
     first = {}
     for i in sorted(data):
         for k in range(len(data[i]) - 49):
             first.setdefault(data[i][k:k + 50], i)
-    got = by_id(passage_dedup.remove_repeats(docs))
+    got = by_id(passage_dedup.remove_repeats(docs, crowd))
     for i, b in data.items():
         gone = np.zeros(len(b), bool)
         for k in range(len(b) - 49):
             if first[b[k:k + 50]] < i:
                 gone[k:k + 50] = True
         kept = np.frombuffer(b, np.uint8)[~gone].tobytes()
-        assert (got[i].n_bytes, got[i].n_removed, bytes(got[i].kept)) == (len(b), gone.sum(), kept)
+        spans = sum(gone[k] and not gone[k - 1:k].any() for k in range(len(b)))
+        assert (got[i].n_bytes, got[i].n_removed, got[i].n_spans, bytes(got[i].kept)) == (len(b), gone.sum(), spans, kept)
 
 
 def test_sequences_hold_every_piece_once(docs, texts):
