@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortspark.operators import pairs, results, validate, work
+from cohortspark.operators import cohorts, pairs, progress, results, submission, validate, work
 from cohortspark.sources.catalog import Catalog
 
 
@@ -141,3 +141,23 @@ def derived_results(spark: SparkSession, root: str) -> DataFrame:
 
 def reanalysis_plan(spark: SparkSession, root: str) -> DataFrame:
     return results.reanalysis_plan(Catalog(spark, root))
+
+
+def study_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Tumours by what they still lack for a study of variants and gene expression."""
+    return cohorts.study_cohort(Catalog(spark, root))
+
+
+def submission_plan(spark: SparkSession, root: str) -> DataFrame:
+    """All runnable analyses as job arrays with time limits."""
+    return submission.submission_plan(Catalog(spark, root))
+
+
+def project_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Where each project's analyses stood at the end of each month."""
+    return progress.project_progress(Catalog(spark, root))
+
+
+def turnaround_times(spark: SparkSession, root: str) -> DataFrame:
+    """How long DNA experiments waited for alignment and variant calls."""
+    return progress.turnaround_times(Catalog(spark, root))
