@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cohortspark.functions.filetypes import classify_path
 from cohortspark.operators.common import empty_long_array
+from cohortspark.operators.events import retry_signals
 from cohortspark.operators.results import application_specs, json_text, named_inputs
 from cohortspark.operators.validate import rule_table
 from cohortspark.operators.work import classify_work
@@ -164,6 +165,31 @@ def apply_handlers(records: dict[str, DataFrame],
     return out
 
 
+def replay_dead_letters(cat: Catalog, dead: DataFrame,
+                        handlers: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]]) -> DataFrame:
+    """The dead letters left after each named handler ran again on the records it failed on.
+
+    Letters whose record is gone are dropped, and so are those whose handler now
+    succeeds. One that fails again keeps its place with the new error and one more failure.
+    Letters of handlers that aren't named stay as they are, as do those whose handler
+    gives no answer for the record.
+    """
+    retried = retry_signals(cat, dead).where("action = 'retry'").drop("action")
+    key = retried.columns
+
+    def failed_on(name: str, endpoint: str) -> DataFrame:
+        letters = retried.where((F.col("handler") == name) & (F.col("target_endpoint") == endpoint))
+        return cat.current(endpoint).join(letters.select(F.col("target_id").alias("pk")), "pk", "left_semi")
+
+    left = dead.join(retried, key, "left_semi")
+    for name, (endpoint, run) in handlers.items():
+        answers = apply_handlers({endpoint: failed_on(name, endpoint)}, {name: (endpoint, run)}).select(
+            F.col("endpoint").alias("target_endpoint"), F.col("pk").alias("target_id"), "handler", "outcome", F.col("error").alias("_error"))
+        left = left.join(answers, key, "left").where("outcome is null or outcome = 'failed'").select(
+            *key, F.coalesce("_error", "error").alias("error"), "ts", (F.col("n_failed") + F.col("_error").isNotNull().cast("int")).alias("n_failed"))
+    return left
+
+
 def storage_dir_handler(inventory: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """Example handler: the record's storage directory is listed as a directory."""
     dirs = inventory.where(F.col("kind") == "dir").select(F.col("path").alias("storage_url")).distinct() \

@@ -62,3 +62,12 @@ def propose_pairs(cat: Catalog, assembly: str = "HGA1", application_pk: int = 6)
     reason = F.when(F.col("_normal").isNull(), "no_normal").when(F.col("reference_pk").isNull(), "no_usable")
     return j.select(F.col("pk").alias("target_pk"), "reference_pk", F.coalesce("n_usable", F.lit(0)).alias("n_usable"),
                     reason.alias("reason"))
+
+
+def write_pair_sheet(cat: Catalog, proposed: DataFrame, out_dir: str) -> None:
+    """Write proposed pairs as lines of a pair sheet: target and reference id, separated by a tab."""
+    ids = cat.current("experiments").select("pk", "system_id")
+    targets = ids.select(F.col("pk").alias("target_pk"), F.col("system_id").alias("_target"))
+    references = ids.select(F.col("pk").alias("reference_pk"), F.col("system_id").alias("_reference"))
+    proposed.join(targets, "target_pk").join(references, "reference_pk") \
+        .select(F.concat_ws("\t", "_target", "_reference").alias("value")).write.mode("overwrite").text(out_dir)

@@ -85,6 +85,26 @@ def create_analyses(cat: Catalog, readiness: DataFrame | None = None, applicatio
                            storage_dir("analyses", pk).alias("storage_url"))
 
 
+def redo_analyses(cat: Catalog, plan: DataFrame) -> DataFrame:
+    """CREATED analyses for the requests that a reanalysis plan wants redone.
+
+    Analyses of one request (application, targets and references) give one new
+    analysis, linked to all upstream analyses expected today. A request with a
+    blocked dependency can't run, so it gives none. The columns are those of ``create_analyses``.
+    """
+    wanted = plan.groupBy("analysis_pk").agg(
+        F.array_sort(F.collect_set("expected_pk")).alias("upstream"), F.count_if(F.col("state") == "redo").alias("_redo"),
+        F.count_if(F.col("state") == "blocked").alias("_blocked")).where("_redo > 0 and _blocked = 0")
+    a = cat.current("analyses").select(F.col("pk").alias("analysis_pk"), "application_pk", "targets", "references")
+    requests = wanted.join(a, "analysis_pk").groupBy("application_pk", as_set(F.col("targets")), as_set(F.col("references"))).agg(
+        F.min("analysis_pk").alias("_oldest"), F.min_by(F.struct("targets", "references", "upstream"), "analysis_pk").alias("_like"))
+    top = cat.raw("analyses").agg(F.max("pk")).first()[0] or 0
+    numbered = number_rows(requests.select("application_pk", "_oldest", "_like.*"), [], ["_oldest"], "_n")
+    pk = (F.col("_n") + F.lit(top)).cast("long")
+    return numbered.select(pk.alias("pk"), "application_pk", "targets", F.coalesce("references", empty_long_array()).alias("references"),
+                           "upstream", F.lit("CREATED").alias("status"), storage_dir("analyses", pk).alias("storage_url"))
+
+
 def work_outcome(status: Column, protect: Column, ran_by: Column, user: Column, commit, force, restart):
     """The first rule that applies to an existing analysis of a run:
     restage, wipe_and_run, skip (with the status), invalid (other_user) or
