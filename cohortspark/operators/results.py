@@ -227,11 +227,12 @@ def reanalysis_plan(cat: Catalog) -> DataFrame:
     a = cat.current("analyses").withColumn("_t", as_set(F.col("targets"))).withColumn("_r", as_set(F.col("references")))
     newer = a.select("application_pk", "_t", "_r", F.explode("upstream").alias("expected_pk")).distinct().withColumn("_again", F.lit(True))
     subjects = a.where((F.col("status") == "SUCCEEDED") & (F.size("_t") > 0)).withColumnRenamed("pk", "request_id")
+    requests = subjects.drop("upstream")  # what an analysis rests on is no wish of its request
     found = cat.spark.createDataFrame([], RESOLVED_SCHEMA)
     for pk, app in apps.items():
         linked = {i for i, dep in enumerate(app["dependencies"] or []) if dep["linked"]}
         if linked:
-            found = found.unionByName(resolve(cat, subjects.where(F.col("application_pk") == pk), pk, linked, apps))
+            found = found.unionByName(resolve(cat, requests.where(F.col("application_pk") == pk), pk, linked, apps))
     expected = F.when(F.col("error").isNull(), F.col("upstream_pk"))
     j = found.select("request_id", "input_name", expected.alias("expected_pk")) \
         .join(subjects.select("request_id", "application_pk", "_t", "_r", "upstream"), "request_id") \
