@@ -207,20 +207,26 @@ def reconcile_individuals(cat: Catalog, application_pk: int = 11) -> DataFrame:
     return j.select("individual_pk", action.alias("action"), F.col("s.analysis_pk").alias("analysis_pk"), "targets")
 
 
+# Experiment keys that one task writes into panel requests.
+KEYS_PER_TASK = 50_000_000
+
+
 def panel_requests(cat: Catalog, project_pks=(1,)) -> DataFrame:
     """Each DNA tumour experiment of the given projects against its
-    project's whole set of DNA normals. Normals are aggregated per project
-    and joined back on the project key, so no pairs are enumerated."""
+    project's whole set of DNA normals. The set is built once per project and
+    sent to every task. As each tumour repeats it, tumours are dealt out by the
+    number of keys that they will hold, so no task writes a whole project."""
     e = cat.current("experiments").select(F.col("pk").alias("experiment_pk"), "sample_pk",
                                           F.col("technique.category").alias("tc"),
                                           F.explode(F.array_distinct("project_pks")).alias("project_pk"))
     e = e.where(F.col("project_pk").isin(*project_pks) & (F.col("tc") == "DNA"))
-    s = cat.current("samples").select(F.col("pk").alias("sample_pk"), "category")
-    es = e.join(s, "sample_pk", "left")
-    normals = es.where(F.col("category") == "NORMAL").groupBy("project_pk").agg(
-        F.array_sort(F.collect_set("experiment_pk")).alias("references"))
-    tumours = es.where(F.col("category") == "TUMOR")
-    j = tumours.join(normals, "project_pk", "left")
+    s = cat.current("samples").where(F.col("category").isin("TUMOR", "NORMAL")).select(F.col("pk").alias("sample_pk"), "category")
+    es = e.join(s, "sample_pk").select("experiment_pk", "project_pk", "category").checkpoint()
+    normal, tumour = F.col("category") == "NORMAL", F.col("category") == "TUMOR"
+    keys = es.groupBy("project_pk").agg((F.count_if(normal) * F.count_if(tumour)).alias("n")).agg(F.sum("n")).first()[0] or 0
+    normals = es.where(normal).groupBy("project_pk").agg(F.array_sort(F.collect_set("experiment_pk")).alias("references"))
+    tumours = es.where(tumour).repartition(1 + keys // KEYS_PER_TASK, "experiment_pk")
+    j = tumours.join(F.broadcast(normals), "project_pk", "left")
     return j.select(F.lit("panel").alias("source"), F.array("experiment_pk").alias("targets"),
                     F.coalesce("references", empty_long_array()).alias("references"))
 

@@ -5,8 +5,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from cohortspark.operators import consent, graph, panels, patterns
+from cohortspark.operators import consent, graph, panels, patterns, work
 from cohortspark.sources.catalog import Catalog
 from cohortspark.sources.schemas import SCHEMAS
 
@@ -118,3 +119,17 @@ def test_reachable_stops_on_cycles(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", "d"), ("x", "y")], "src string, dst string")
     start = spark.createDataFrame([("b",), ("b",), ("z",)], "node string")
     assert sorted(r.node for r in graph.reachable(edges, start).collect()) == ["a", "b", "c", "d", "z"]
+
+
+def largest_share(rows):
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_panel_requests_of_one_project_are_written_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(work, "KEYS_PER_TASK", 50, raising=False)
+    samples = [{"pk": 1, "category": "TUMOR"}, {"pk": 2, "category": "NORMAL"}, {"pk": 3, "category": None}]
+    experiments = [{"pk": i, "sample_pk": 1 + i % 3, "project_pks": [1, 1, 2], "technique": (1, "n", "s", "m", "DNA")} for i in range(90)]
+    requests = work.panel_requests(Catalog(spark, "", {"samples": table(spark, "samples", samples), "experiments": table(spark, "experiments", experiments)}))
+    assert sorted((r.targets, r.references) for r in requests.collect()) == [([i], list(range(1, 90, 3))) for i in range(0, 90, 3)]
+    assert largest_share(requests) < 0.4
