@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.functions.jsonfields import json_object
-from cohortspark.functions.paths import ancestors_nonempty
 from cohortspark.operators.common import not_true
 from cohortspark.operators.graph import reachable
 from cohortspark.operators.intake import distinct_files
-from cohortspark.operators.storage import directory_totals
+from cohortspark.operators.storage import directory_totals, files_below
 from cohortspark.sources.catalog import Catalog
 
 WITHDRAWN = "consent-withdrawn"
@@ -79,9 +78,8 @@ def consent_withdrawal(cat: Catalog) -> DataFrame:
 
 def write_deletion_list(cat: Catalog, records: DataFrame, out_dir: str) -> None:
     """Every stored file below the directories of ``records``, each path once, for whoever deletes them."""
-    files = distinct_files(cat.raw("file_inventory")).select(
-        "path", "size", "owner", F.explode(ancestors_nonempty(F.col("path"))).alias("storage_url"))
-    files.join(records.where("storage_url != ''").select("storage_url").distinct(), "storage_url", "left_semi") \
+    files = distinct_files(cat.raw("file_inventory")).select("path", "size", "owner")
+    files_below(files, records.where("storage_url != ''").select(F.col("storage_url").alias("dir")).distinct()) \
         .select("path", "size", "owner").distinct().write.mode("overwrite").parquet(out_dir)
 
 

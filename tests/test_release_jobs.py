@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cohortspark.operators import consent, graph, panels, patterns, work
+from cohortspark.operators import consent, graph, panels, patterns, storage, work
 from cohortspark.sources.catalog import Catalog
 from cohortspark.sources.schemas import SCHEMAS
 
@@ -126,6 +126,22 @@ def largest_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def test_files_of_a_busy_directory_stay_in_their_tasks(spark, monkeypatch):
+    monkeypatch.setattr(storage, "BUSY_FILES", 20, raising=False)
+    paths = [f"/data/analyses/{i % 10}/{i}" for i in range(100)]
+    analyses = [{"pk": 5, "storage_url": "/data/analyses", "status": "FAILED"}, {"pk": 4, "storage_url": "/data/analyses", "status": "SUCCEEDED"},
+                {"pk": 9, "storage_url": "/data/analyses/3", "status": "STARTED"}, {"pk": 1, "storage_url": "/data", "status": "REJECTED"}]
+    tables = {"analyses": table(spark, "analyses", analyses), "experiments": table(spark, "experiments", []),
+              "file_inventory": table(spark, "file_inventory", [{"path": p, "kind": "file", "size": 1, "owner": "o"} for p in paths])}
+    got = {r["class"]: (r.n_files, r.bytes) for r in storage.storage_reclaim(Catalog(spark, "", tables)).collect()}
+    assert got == {"leftover": (90, 90), "active": (10, 10)}
+    files = spark.createDataFrame([(p,) for p in paths], "path string").repartition(5)
+    below = storage.files_below(files, tables["analyses"].select(F.col("storage_url").alias("dir"), "pk"))
+    assert sorted((r.path, r.pk) for r in below.collect()) == sorted(
+        (p, a["pk"]) for p in paths for a in analyses if p.startswith(a["storage_url"] + "/"))
+    assert largest_share(below) < 0.4
+
+
 def test_panel_requests_of_one_project_are_written_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(work, "KEYS_PER_TASK", 50, raising=False)
     samples = [{"pk": 1, "category": "TUMOR"}, {"pk": 2, "category": "NORMAL"}, {"pk": 3, "category": None}]
