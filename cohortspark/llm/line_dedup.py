@@ -27,36 +27,46 @@ BANDS = ((2, 1), (24, 2), (96, 3), (192, 4), (384, 5), (768, 6), (1536, 7))
 MIN_WORDS = 10  # lines of fewer words that differ in one are near copies only by their edits
 
 
-def _segments(line: Column, length: Column, edits: int, low: int, own: bool) -> Column:
-    """The keys under which a line of ``length`` characters is stored (own) or looked up; some may be null.
+def _bands(length: Column, bands: tuple[tuple[int, int], ...], own: bool) -> Column:
+    """The (low, edits) of the bands in which a line is stored (own: just one) or looked up."""
+    chosen = []
+    for at, (low, edits) in enumerate(bands):
+        inside = length >= low
+        if at + 1 < len(bands):
+            inside = inside & (length < bands[at + 1][0] + (0 if own else edits))
+        chosen.append(F.when(inside, F.struct(F.lit(low).alias("low"), F.lit(edits).alias("edits"))))
+    return F.array_compact(F.array(*chosen))
+
+
+def _segments(lines: DataFrame, bands: tuple[tuple[int, int], ...], own: bool) -> DataFrame:
+    """(key, id, parities, length, edits): the keys under which lines are stored (own) or looked up.
 
     Lines of similar length form a group and have segments of one size. Some segment k
     is unchanged with at most k edits before it and at most edits - k after it, so those
     of the first half are placed from the start of the line and the others from its end:
     then they move least, whatever the length of the other line.
     """
-    width = 1 if edits == 1 else 4 * edits  # at least edits, so a line looks into two groups at most
-    group = F.floor(length / width).cast("int")
-    shorter = F.floor((length - edits) / width).cast("int")
-    keys = []
-    for g in [group] if own else [group, F.when(shorter < group, shorter)]:
-        size = F.floor(F.greatest(g * width, F.lit(low)) / (edits + 1)).cast("int")
-        for k in range(edits + 1):
-            after = edits - k
-            start = size * k + 1 if k <= after else length - size * (after + 1) + 1
-            reach = 0 if own else min(k, after)
-            for shift in range(-reach, reach + 1):
-                keys.append(F.when(g.isNotNull(), F.xxhash64(F.lit(edits), g, F.lit(k), F.substring(line, start + shift, size))))
-    return F.array(*keys)
+    length, edits, group, k = (F.col(c) for c in ("length", "band.edits", "group", "k"))
+    width = F.when(edits == 1, 1).otherwise(4 * edits)  # at least edits, so a line looks into two groups at most
+    groups = [F.floor(length / width).cast("int")] + ([] if own else [F.floor((length - edits) / width).cast("int")])
+    reach = F.lit(0) if own else F.least(k, edits - k)
+    size = F.floor(F.greatest(group * width, F.col("band.low")) / (edits + 1)).cast("int")
+    start = F.when(2 * k <= edits, size * k + 1).otherwise(length - size * (edits - k + 1) + 1)
+    return lines.select("*", F.explode(_bands(length, bands, own)).alias("band")) \
+        .select("*", F.explode(F.array_distinct(F.array(*groups))).alias("group")) \
+        .select("*", F.explode(F.sequence(F.lit(0), edits)).alias("k")) \
+        .select("*", F.explode(F.sequence(-reach, reach)).alias("shift")) \
+        .select(F.xxhash64(edits, group, k, F.substring("line", start + F.col("shift"), size)).alias("key"),
+                "id", "parities", "length", edits.alias("edits"))
 
 
 def _parities(line: Column) -> Column:
-    """64 bits: for each character code modulo 64, whether it stands there an odd number of times.
+    """31 bits, so never negative: for each character code modulo 31, whether it stands there an odd number of times.
 
     One edit flips at most two of them.
     """
-    return F.aggregate(F.split(line, ""), F.lit(0).cast("long"),
-                       lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(c) % 64)))
+    return F.aggregate(F.split(line, ""), F.lit(0),
+                       lambda bits, c: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1), F.ascii(c) % 31)))
 
 
 def near_lines(lines: DataFrame, edits: int | None = None, min_length: int = 2) -> DataFrame:
@@ -72,18 +82,8 @@ def _described(lines: DataFrame) -> DataFrame:
 
 
 def _near(lines: DataFrame, bands: tuple[tuple[int, int], ...]) -> DataFrame:
-    stored = sought = None
-    for at, (low, edits) in enumerate(bands):
-        own, other = lines.where(F.col("length") >= low), lines.where(F.col("length") >= low)
-        if at + 1 < len(bands):
-            high = bands[at + 1][0]
-            own, other = own.where(F.col("length") < high), other.where(F.col("length") < high + edits)
-        line, length = F.col("line"), F.col("length")
-        own = own.select(F.explode(_segments(line, length, edits, low, True)).alias("key"), F.col("id").alias("a"),
-                         F.col("parities").alias("p"), length.alias("short"), F.lit(edits).alias("edits"))
-        other = other.select(F.explode(_segments(line, length, edits, low, False)).alias("key"), F.col("id").alias("b"),
-                             F.col("parities").alias("q"), length.alias("long"))
-        stored, sought = (own, other) if stored is None else (stored.union(own), sought.union(other))
+    stored = _segments(lines, bands, True).toDF("key", "a", "p", "short", "edits")
+    sought = _segments(lines, bands, False).drop("edits").toDF("key", "b", "q", "long")
     alike = (F.col("long") - F.col("short")).between(0, F.col("edits")) & (
         F.bit_count(F.col("p").bitwiseXOR(F.col("q"))) <= 2 * F.col("edits"))
     pairs = materialise(stored.join(sought, "key").where((F.col("a") != F.col("b")) & alike).select("a", "b", "edits").distinct(),
@@ -135,10 +135,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")) \
         .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
     place = F.struct("doc_id", "line_no")
-    distinct = materialise(_described(lines.groupBy("line").agg(F.min(place).alias("id"), F.count("*").alias("n"))), "lines")
-    links = _near(distinct, BANDS).select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("near"))
-    earlier = links.union(one_word_apart(distinct).where("near < id")).groupBy("id").agg(F.min("near").alias("near"))
-    known = distinct.select("id", "n", fingerprint("line").alias("key")).join(earlier, "id", "left") \
+    # Segments are many, so they carry a number and not the place.
+    distinct = materialise(_described(lines.groupBy("line").agg(F.min(place).alias("place"), F.count("*").alias("n")))
+                           .withColumn("id", F.monotonically_increasing_id()), "lines")
+    placed = distinct.drop("id").withColumnRenamed("place", "id")
+    pairs = _near(distinct, BANDS).join(distinct.select(F.col("id").alias("a"), F.col("place").alias("x")), "a") \
+        .join(distinct.select(F.col("id").alias("b"), F.col("place").alias("y")), "b")
+    links = pairs.select(F.greatest("x", "y").alias("id"), F.least("x", "y").alias("near"))
+    earlier = links.union(one_word_apart(placed).where("near < id")).groupBy("id").agg(F.min("near").alias("near"))
+    known = placed.select("id", "n", fingerprint("line").alias("key")).join(earlier, "id", "left") \
         .where("n > 1 or near is not null").select("key", F.col("id").alias("first"), "near")
     judged = lines.select("doc_id", "line_no", fingerprint("line").alias("key")).join(known, "key", "left")
     repeated, near = F.coalesce(F.col("first") < place, F.lit(False)), F.coalesce(F.col("near") < place, F.lit(False))

@@ -1,5 +1,6 @@
 import random
 
+from cohortspark.llm import line_dedup
 from cohortspark.llm.line_dedup import BANDS, near_lines, repeated_lines
 
 
@@ -64,3 +65,23 @@ def test_allowed_edits_grow_with_length(spark):
             and edit_distance(a, b) <= (allowed[i] if len(a) <= len(b) else allowed[j])}
     got = {tuple(sorted(r)) for r in near_lines(spark.createDataFrame(rows, "id int, line string")).collect()}
     assert got == want and want
+
+
+def test_segments_carry_numbers_and_not_places(spark, monkeypatch):
+    written, write = {}, line_dedup.materialise
+
+    def noted(df, label):
+        written[label] = dict(df.dtypes)
+        return write(df, label)
+
+    monkeypatch.setattr(line_dedup, "materialise", noted)
+    docs = spark.createDataFrame([(1, "one made up line"), (2, "one made up lines")], "doc_id long, text string")
+    assert {r.doc_id: r.n_near for r in repeated_lines(docs).collect()} == {1: 0, 2: 1}
+    assert written["line-pairs"] == {"a": "bigint", "b": "bigint", "edits": "int"}
+
+
+def test_any_character_may_be_the_one_that_differs(spark):
+    base = "made up words"
+    rows = [(0, base), *[(code, base + chr(code)) for code in range(33, 127)]]
+    got = {tuple(sorted(r)) for r in near_lines(spark.createDataFrame(rows, "id int, line string"), 1).collect()}
+    assert got == {(i, j) for i, _ in rows for j, _ in rows if i < j}
