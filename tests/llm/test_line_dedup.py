@@ -85,3 +85,25 @@ def test_any_character_may_be_the_one_that_differs(spark):
     rows = [(0, base), *[(code, base + chr(code)) for code in range(33, 127)]]
     got = {tuple(sorted(r)) for r in near_lines(spark.createDataFrame(rows, "id int, line string"), 1).collect()}
     assert got == {(i, j) for i, _ in rows for j, _ in rows if i < j}
+
+
+def test_lines_of_words_are_found_by_few_keys(spark):
+    rng = random.Random(11)
+    rows = set()
+    for length in (100, 200, 390) * 4:
+        base = ""
+        while len(base) < length:
+            base += "".join(rng.choice("abcdefgh") for _ in range(rng.randint(1, 9))) + " "
+        for edits in (0, 1, 3, 4, 5, 6):  # made-up lines, damaged on purpose, also between words
+            chars = list(base)
+            for at in rng.sample(range(length), edits):
+                chars[at] = rng.choice(["", " ", "X", chars[at] + " "])
+            rows.add("".join(chars))
+    rows = list(enumerate(sorted(rows)))
+    df = spark.createDataFrame(rows, "id int, line string")
+    allowed = {i: max(e for low, e in BANDS if len(a) >= low) for i, a in rows}
+    want = {(i, j) for i, a in rows for j, b in rows if i < j and abs(len(a) - len(b)) < 8
+            and edit_distance(a, b) <= (allowed[i] if len(a) <= len(b) else allowed[j])}
+    assert {tuple(sorted(r)) for r in near_lines(df).collect()} == want and want
+    # One key for every place where a segment may have moved to would be 8, 13 and 25 a line at least.
+    assert line_dedup._segments(line_dedup._described(df), BANDS, False).count() < 11 * len(rows)
