@@ -142,6 +142,32 @@ def test_files_of_a_busy_directory_stay_in_their_tasks(spark, monkeypatch):
     assert largest_share(below) < 0.4
 
 
+@pytest.mark.parametrize("busy", [15, 100_000])
+def test_each_folder_is_matched_once_whatever_its_files(spark, monkeypatch, busy):
+    monkeypatch.setattr(storage, "BUSY_FILES", busy)
+    top = "/data/analyses"
+    # Odd names: doubled slashes, a line break, and a folder that only begins like another.
+    folders = [top, f"{top}/1", f"{top}/1/sub", f"{top}/1/", f"{top}/1/new\nline", f"{top}/11", f"{top}/2/a/b", f"{top}/3"]
+    files = [{"path": f"{f}/{i}", "kind": "file", "size": i or None, "owner": "ab"[i % 2]} for f in folders for i in range(20)]
+    analyses = [{"pk": pk, "storage_url": url, "status": status} for pk, url, status in [
+        (1, f"{top}/1", "SUCCEEDED"), (2, f"{top}/1/sub", "FAILED"), (3, f"{top}/1/sub", "STARTED"), (4, f"{top}/2", "STARTED"),
+        (5, f"{top}/2/a/b/7", "FAILED"), (6, None, "FAILED"), (7, "", "FAILED"), (8, f"{top}/3/", None)]]
+    used = [{"pk": 1, "raw_data": [(f"{top}/1/2", "BAM", None, None), (None, None, None, None)]}, {"pk": 2}]
+    tables = {"analyses": table(spark, "analyses", analyses), "experiments": table(spark, "experiments", used),
+              "file_inventory": table(spark, "file_inventory", files * 2 + [{"kind": "file"}, {"path": f"{top}/1/x", "kind": "dir"}])}
+    matched, files_below = [], storage.files_below
+    monkeypatch.setattr(storage, "files_below", lambda files, *args: matched.append(files.count()) or files_below(files, *args))
+    want = {}
+    for f in files:
+        above = [(-len(a["storage_url"]), a["pk"], a["status"]) for a in analyses if a["storage_url"] and f["path"].startswith(a["storage_url"] + "/")]
+        status = min(above)[2] if above else "orphan"
+        group = "in_use" if f["path"] == f"{top}/1/2" else {"orphan": "orphan", "FAILED": "failed", "SUCCEEDED": "leftover"}.get(status, "active")
+        n, size = want.get((f["owner"], group), (0, 0))
+        want[f["owner"], group] = n + 1, size + (f["size"] or 0)
+    assert {(r.owner, r["class"]): (r.n_files, r.bytes) for r in storage.storage_reclaim(Catalog(spark, "", tables)).collect()} == want
+    assert matched == [len(folders)]
+
+
 def test_panel_requests_of_one_project_are_written_by_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(work, "KEYS_PER_TASK", 50, raising=False)
     samples = [{"pk": 1, "category": "TUMOR"}, {"pk": 2, "category": "NORMAL"}, {"pk": 3, "category": None}]
