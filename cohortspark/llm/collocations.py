@@ -94,7 +94,10 @@ class CodedText:
     """
 
     def __init__(self, lang: str, text: bytes, longest: int):
-        self.codes, self.words = pd.factorize(np.array(text.split() + [BREAK] * (LONGEST - 1), dtype=object))
+        # Stripped, since a space at either end would give an empty word.
+        padded = pa.array([(text + (b" " + BREAK) * (LONGEST - 1)).strip()], pa.binary()).view(pa.string())
+        coded = pc.ascii_split_whitespace(padded).values.dictionary_encode()
+        self.codes, self.words = coded.indices.to_numpy(), coded.dictionary.view(pa.binary()).to_pylist()
         self.stop = int(self.codes[-1])
         self.size = len(self.codes) - (LONGEST - 1)
         word = np.array([xxhash.xxh3_64_intdigest(w) for w in self.words], np.uint64)[self.codes]

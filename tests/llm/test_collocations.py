@@ -73,6 +73,16 @@ def test_long_texts_are_counted_in_parts(spark, monkeypatch):
     assert counted == Counter(words[i:i + 4] for row in joined for words in pieces(row[2]) for i in range(len(words)))
 
 
+def test_words_are_split_at_ascii_white_space_only():
+    rng = random.Random(5)
+    signs = [b"a", b"b", b"\xc3\xa9", b"\xc2\xa0", b"\xe2\x80\x83", b"\x00", b"\x1c", b".", b" ", b" ", b"\t", b"\n", b"\x0b", b"\x0c", b"\r"]
+    for size in [0, 1, 1, 2, 3] + [40] * 50:
+        text = b"".join(rng.choices(signs, k=size))
+        coded = collocations.CodedText("en", text, 1)
+        assert [coded.words[c] for c in coded.codes] == text.split() + [b"."] * 3
+        assert len(set(coded.words)) == len(coded.words)
+
+
 def test_no_rows(spark):
     assert find(spark.createDataFrame([], SCHEMA)).count() == 0
     assert find(spark.createDataFrame([(1, None, None, None, None)], SCHEMA)).count() == 0
